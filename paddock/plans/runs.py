@@ -94,8 +94,10 @@ def backtest_runs(calendar: DataFrame, first_season: int, last_season: int, look
     hist = runs.select(
         "run_id", F.explode(F.sequence(F.col("target_season") - lookback, F.col("target_season") - 1)).alias("season")
     )
-    rounds = calendar.select("series_id", F.col("season"), F.col("round")).distinct()
-    targets = runs.join(rounds, (runs.series_id == rounds.series_id) & (runs.target_season == rounds.season)).select(
-        runs.run_id, runs.series_id, rounds.season, rounds["round"]
-    )
+    rounds = calendar.select(
+        F.col("series_id").alias("_series"), F.col("season").alias("_season"), F.col("round").alias("_round")
+    ).distinct()
+    targets = runs.join(
+        rounds, (F.col("series_id") == F.col("_series")) & (F.col("target_season") == F.col("_season"))
+    ).select("run_id", "series_id", F.col("_season").alias("season"), F.col("_round").alias("round"))
     return ForecastRuns(runs=runs, history=hist, targets=targets)

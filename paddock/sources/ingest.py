@@ -3,7 +3,7 @@
 * ``ingest_laps`` / ``ingest_results`` read raw files with the declared
   schema, send invalid rows to a quarantine with the first failing rule, and
   append only rows not already in the clean table, so a rerun adds nothing.
-* ``merge_laps`` upserts lap rows into a current-laps table keyed by lap_id;
+* ``merge_latest`` upserts lap rows into a current-laps table keyed by lap_id;
   a row only replaces one with an older ``received_at``, so batches may come
   in any split and any order.  Each merge writes a new snapshot folder and the
   reader takes the newest complete one.

@@ -30,13 +30,25 @@ STREAM_COLUMNS = ["lap_id", "series_id", "season", "round", "session_type", "dri
 
 
 def read_lap_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The lap feed as a stream of Parquet files, read with the declared schema."""
-    return (
-        spark.readStream.schema(LAP_TIMING)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", False)
-        .parquet(source)
+    """The lap feed as a stream of Parquet files, read with the declared schema.
+
+    ``source`` is a folder of feed files, or a single file, which is then
+    watched in its folder by name.
+    """
+    reader = spark.readStream.schema(LAP_TIMING).option("maxFilesPerTrigger", files_per_trigger).option(
+        "latestFirst", False
     )
+    if not _is_dir(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        reader, source = reader.option("pathGlobFilter", name), folder
+    return reader.parquet(source)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def stream_current_laps(spark: SparkSession, source: str, table_path: str, checkpoint: str) -> None:
