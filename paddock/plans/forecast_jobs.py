@@ -85,7 +85,8 @@ def feature_quantile_bins(spark: SparkSession, folder: str, accuracy: int = 1000
 
 
 def _stand_in(spark: SparkSession, folder: str) -> DataFrame:
-    return stand_in_predictions(load_context(spark, folder))
+    """Stand-in scored target rows, materialised once because ranks read them several times."""
+    return stand_in_predictions(load_context(spark, folder)).checkpoint(eager=True)
 
 
 def mae(spark: SparkSession, folder: str) -> DataFrame:
