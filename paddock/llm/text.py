@@ -73,9 +73,12 @@ def span_hashes(prefix: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
     return mix((prefix[end] - prefix[begin]) * powers(len(prefix))[1][begin])
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin and end of each word, and the place of each text's first word (one more entry at the end)."""
-    gap = SPACE[data]
+def words(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of each word, and the place of each text's first word (one more entry at the end).
+
+    between marks the bytes that separate words, white space by default.
+    """
+    gap = between[data]
     first, last = ~gap, ~gap
     first[1:] &= gap[:-1]
     last[:-1] &= gap[1:]
