@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.session import checkpointed
 from paddock.models import grouped
 from paddock.models.boosting import BoostedTrees, params_frame
 from paddock.models.metrics import metric_table
@@ -70,13 +71,13 @@ def failures(rf: RunFeatures) -> DataFrame:
 def forecast(rf: RunFeatures, params: DataFrame) -> ForecastResult:
     """Train, score every target session of every run, and evaluate per target session."""
     model = train(rf, params)
-    target = rf.target_features.checkpoint(eager=True)
+    target = rf.target_features.transform(checkpointed)
     scored = model.predict(target.join(model.base.select("run_id"), "run_id", "left_semi")).select(
         "run_id", "series_id", "season", "round", "driver", "predicted_position",
         F.col("qual_position").alias("actual_position"),
     )
     session = ["run_id", "series_id", "season", "round"]
-    scored = ordered(scored, session).checkpoint(eager=True)
+    scored = ordered(scored, session).transform(checkpointed)
     return ForecastResult(model=model, scored=scored, metrics=metric_table(scored, session), failures=failures(rf))
 
 

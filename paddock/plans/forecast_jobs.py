@@ -17,7 +17,7 @@ from paddock.plans.features import FEATURES, RunFeatures, SessionFacts
 from paddock.plans.forecast import DEFAULT_MODEL_PARAMS, ROW_KEY, default_params, forecast, ordered, write_outputs
 from paddock.plans.jobs import load_context, stand_in_predictions
 from paddock.plans.runs import backtest_runs, request_runs
-from paddock.session import scratch_path
+from paddock.session import checkpointed, scratch_path
 from paddock.sources.sinks import read_metrics, read_predictions, write_metrics, write_predictions
 from paddock.sources.tables import TimingTables, read_requests
 
@@ -86,7 +86,7 @@ def feature_quantile_bins(spark: SparkSession, folder: str, accuracy: int = 1000
 
 def _stand_in(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-in scored target rows, materialised once because ranks read them several times."""
-    return stand_in_predictions(load_context(spark, folder)).checkpoint(eager=True)
+    return stand_in_predictions(load_context(spark, folder)).transform(checkpointed)
 
 
 def mae(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +165,7 @@ def forecast_request_validation(spark: SparkSession, folder: str, out_dir: str |
     tables = TimingTables.load(spark, folder)
     requests = read_requests(spark, folder)
     rf = RunFeatures(SessionFacts(tables), request_runs(requests))
-    report = _validation(rf, requests).checkpoint(eager=True)
+    report = _validation(rf, requests).transform(checkpointed)
     report.write.mode("overwrite").parquet(out_dir or scratch_path(spark, "request-validation"))
     return report
 
@@ -182,7 +182,7 @@ def batch_forecast_requests(spark: SparkSession, folder: str, out_dir: str | Non
     tables = TimingTables.load(spark, folder)
     requests = read_requests(spark, folder).dropDuplicates(["request_id"])
     rf_all = RunFeatures(SessionFacts(tables), request_runs(requests))
-    report = _validation(rf_all, requests).checkpoint(eager=True)
+    report = _validation(rf_all, requests).transform(checkpointed)
     report.write.mode("overwrite").parquet(f"{base}/validation")
     try:
         done = spark.read.parquet(f"{base}/completed").select("request_id")
@@ -190,7 +190,7 @@ def batch_forecast_requests(spark: SparkSession, folder: str, out_dir: str | Non
         done = spark.createDataFrame([], "request_id long")
     todo = requests.join(report.where("valid").select("request_id"), "request_id", "left_semi").join(
         done, "request_id", "left_anti"
-    ).checkpoint(eager=True)
+    ).transform(checkpointed)
     rf = RunFeatures(SessionFacts(tables), request_runs(todo))
     params = resolve_params(todo.withColumnRenamed("request_id", "run_id"))
     result = forecast(rf, params)

@@ -7,9 +7,10 @@ which on a cluster must be a shared file system.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,13 +37,20 @@ def build_session(master: str | None = None, app_name: str = "paddock", conf: di
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and scratch tables, read from the session."""
+    """The shared folder for checkpoints and scratch tables, read from the session.
+
+    Only a local session, whose tasks all run on this machine, gets a temporary
+    folder where none is set.
+    """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if path:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs "
@@ -54,3 +62,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint directory for one job's outputs."""
     return f"{checkpoint_dir(spark)}/paddock-scratch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write a table to the checkpoint folder and go on from there, for use with transform."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.current import latest_per_key
-from paddock.session import scratch_path
+from paddock.session import checkpointed, scratch_path
 from paddock.sources.schemas import SESSION_KEYS
 from paddock.sources.tables import read_table
 
@@ -73,8 +73,8 @@ def _ingest(spark, raw: DataFrame, rule: F.Column, key: list[str], out_dir: str,
         valid = valid.join(spark.read.parquet(clean_path).select(*key), key, "left_anti")
     if _path_exists(spark, quarantine_path):
         invalid = invalid.join(spark.read.parquet(quarantine_path).select(*key), key, "left_anti")
-    valid = valid.checkpoint(eager=True)
-    invalid = invalid.checkpoint(eager=True)
+    valid = valid.transform(checkpointed)
+    invalid = invalid.transform(checkpointed)
     valid.write.mode("append").partitionBy(*partition_cols).parquet(clean_path)
     invalid.write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(clean_path)
@@ -175,7 +175,7 @@ def land_sessions(spark: SparkSession, batch: DataFrame, table_path: str) -> Non
         batch = batch.join(landed, SESSION_KEYS, "left_anti")
     first_day = batch.groupBy(*SESSION_KEYS).agg(F.min("_day").alias("_first"))
     new_rows = batch.join(first_day, SESSION_KEYS).where(F.col("_day") == F.col("_first")).drop("_day", "_first")
-    new_rows = new_rows.checkpoint(eager=True)
+    new_rows = new_rows.transform(checkpointed)
     new_rows.write.mode("append").partitionBy("season").parquet(rows_path)
     new_rows.select(*SESSION_KEYS).distinct().write.mode("append").parquet(keys_path)
 
