@@ -27,11 +27,6 @@ def micros_to_seconds(c) -> Column:
     return _col(c).cast("double") / F.lit(MICROS_PER_SECOND)
 
 
-def interval_to_seconds(c) -> Column:
-    """A day-time interval to fractional seconds, keeping the fraction."""
-    return _col(c).cast("decimal(18,6)").cast("double")
-
-
 def years_ago(season, target_season) -> Column:
     """Seasons between a history season and the one just before the target."""
     return _col(target_season) - _col(season) - F.lit(1)

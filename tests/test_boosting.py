@@ -78,3 +78,11 @@ def test_gbt_warns_about_unsupported_settings(spark):
     train = training_rows(spark)
     with pytest.warns(UserWarning):
         params_frame(train.select("run_id"), "gbt", PARAMS)
+
+
+def test_predictions_do_not_depend_on_partitioning(spark):
+    rows = training_rows(spark)
+    params = params_frame(rows.select("run_id").distinct(), "xgboost", PARAMS)
+    model = grouped.fit(rows, params, FEATURES, "y", KEY)
+    seen = [sorted(tuple(r) for r in model.predict(rows.repartition(n)).select(*KEY, "predicted_position").collect()) for n in (1, 7)]
+    assert seen[0] == seen[1]

@@ -83,3 +83,17 @@ def test_spearman_unchanged_by_monotone_transform(spark):
     base = spearman(df, ["g"]).collect()[0]["spearman"]
     cubed = df.selectExpr("g", "actual_position", "pow(predicted_position, 3) + 7 AS predicted_position")
     assert abs(spearman(cubed, ["g"]).collect()[0]["spearman"] - base) < 1e-12
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_of_a_large_cached_group_are_exact(spark, reuse):
+    from paddock.operators.ranking import with_average_rank
+
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    rows = spark.range(120_000).selectExpr("1 as g", "(id * 7919) % 120000 as v").persist()
+    try:
+        wrong = with_average_rank(rows, ["g"], "v", "rank").where("rank <> v + 1 or rank is null")
+        assert wrong.count() == 0
+    finally:
+        rows.unpersist()
+        spark.conf.unset("spark.sql.exchange.reuse")
