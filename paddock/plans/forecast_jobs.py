@@ -7,6 +7,7 @@ directory unless ``out_dir`` is given.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +58,36 @@ def predict_positions(spark: SparkSession, folder: str) -> DataFrame:
     return model.predict(rf.target_features).select("series_id", "driver", "predicted_position")
 
 
+def tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted trees of each championship's forecast model, one row per node.
+
+    Tree 0 is a single leaf with the mean label. Node 0 is a tree's root, and
+    node n has the children 2n + 1 (values below the threshold) and 2n + 2.
+    """
+    from paddock.plans.forecast import train
+
+    rf = load_context(spark, folder)
+    model = train(rf, default_params(rf, "xgboost", DEFAULT_MODEL_PARAMS))
+    split = ~F.col("is_leaf")
+    nodes = model.nodes.select(
+        "run_id", "tree", (F.col("node") - 1).cast("int").alias("node"),
+        F.when(split, F.element_at(F.array(*map(F.lit, FEATURES)), F.col("feature_idx") + 1)).alias("feature"),
+        F.when(split, F.col("threshold")).alias("threshold"), F.when(split, F.col("null_left")).alias("missing_left"),
+        F.when(F.col("is_leaf"), F.col("value")).alias("leaf_value"))
+    root = model.base.selectExpr("run_id", "0 as tree", "0 as node", "cast(null as string) as feature",
+                                 "cast(null as double) as threshold", "cast(null as boolean) as missing_left", "base as leaf_value")
+
+    def open_thresholds(batches):
+        """The fit sends values up to a threshold left; the next larger number says the same with 'below'."""
+        for rows in batches:
+            rows["threshold"] = np.nextafter(rows["threshold"].to_numpy(float), np.inf)
+            yield rows
+
+    named = nodes.unionByName(root).join(rf.runs.runs.select("run_id", "series_id"), "run_id")
+    return named.select("series_id", "tree", "node", "feature", "threshold", "missing_left", "leaf_value").mapInPandas(
+        open_thresholds, "series_id long, tree int, node int, feature string, threshold double, missing_left boolean, leaf_value double")
+
+
 def tree_row_sample(spark: SparkSession, folder: str, trees: int = 200, subsample: float = 0.8,
                     seed: int = 42) -> DataFrame:
     """Rows kept by each tree's sample: the same draw the trainer makes."""

@@ -86,3 +86,15 @@ def test_predictions_do_not_depend_on_partitioning(spark):
     model = grouped.fit(rows, params, FEATURES, "y", KEY)
     seen = [sorted(tuple(r) for r in model.predict(rows.repartition(n)).select(*KEY, "predicted_position").collect()) for n in (1, 7)]
     assert seen[0] == seen[1]
+
+
+def test_tree_table_is_complete(spark, data_root):
+    from paddock.plans.forecast_jobs import tree_nodes
+
+    rows = tree_nodes(spark, f"{data_root}/sf0.001").collect()
+    found = {(r.series_id, r.tree, r.node): r for r in rows}
+    assert len(found) == len(rows) > 0
+    for (series, tree, node), r in found.items():
+        children = [(series, tree, 2 * node + k) in found for k in (1, 2)]
+        assert all(children) if r.leaf_value is None else not any(children)
+        assert (r.feature is None) == (r.leaf_value is not None)
