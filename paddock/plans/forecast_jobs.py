@@ -233,9 +233,8 @@ def batch_forecast_requests(spark: SparkSession, folder: str, out_dir: str | Non
         F.when(F.array_contains("metrics", "mae"), F.col("mae")).alias("mae"),
         F.when(F.array_contains("metrics", "spearman"), F.col("spearman")).alias("spearman"),
     )
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_predictions(scored, f"{base}/predictions", "request_id")
-    write_metrics(kept, f"{base}/metrics", "request_id")
+    write_predictions(scored, f"{base}/predictions", "request_id", replace="dynamic")
+    write_metrics(kept, f"{base}/metrics", "request_id", replace="dynamic")
     todo.select("request_id", "output_prefix").write.mode("append").parquet(f"{base}/manifest")
     todo.select("request_id").write.mode("append").parquet(f"{base}/completed")
     finished = spark.read.parquet(f"{base}/completed").select("request_id").distinct()

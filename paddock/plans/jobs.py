@@ -26,6 +26,7 @@ from paddock.operators.ranking import spearman as spearman_by, with_average_rank
 from paddock.plans import scans
 from paddock.plans.features import FEATURES, GAPS, RunFeatures, SessionFacts
 from paddock.plans.runs import DEFAULT_HISTORY, DEFAULT_TARGET, per_series_runs
+from paddock.session import scratch_path
 from paddock.sources.schemas import SESSION_KEYS, WEEKEND_KEYS
 from paddock.sources.tables import TimingTables
 
@@ -118,9 +119,11 @@ def results_current_classification(spark: SparkSession, folder: str) -> DataFram
     return current_results(tables.results)
 
 
-def calendar_current_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest published version of every calendar event."""
-    return current_calendar(TimingTables.load(spark, folder).calendar)
+def calendar_current_version(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The latest published version of every calendar event, written as a table that each run replaces."""
+    path = out_dir or scratch_path(spark, "current-calendar")
+    current_calendar(TimingTables.load(spark, folder).calendar).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def pole_sitters_by_team(spark: SparkSession, folder: str) -> DataFrame:
@@ -481,15 +484,15 @@ def lap_time_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000)
     )
 
 
-def team_lap_volume_approx(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
+def team_lap_volume_approx(spark: SparkSession, folder: str, log_entries: int = 16) -> DataFrame:
     """Approximate distinct laps per team name.
 
-    HyperLogLog++ sketches merge map-side, so a team holding a large share of
-    all rows costs no more than others.  At ``rsd=0.005`` small counts are
-    exact (sparse representation) and large ones stay well within 2%.
+    Theta sketches merge map-side, so a team holding a large share of all rows
+    costs no more than others.  A sketch keeps up to ``2 ** log_entries`` hashes:
+    counts below that are exact, larger ones have a standard error of 0.4%.
     """
     laps = TimingTables.load(spark, folder).laps.where(F.col("team").isNotNull())
-    return laps.groupBy("team").agg(F.approx_count_distinct("lap_id", rsd).cast("long").alias("laps_est"))
+    return laps.groupBy("team").agg(F.theta_sketch_estimate(F.theta_sketch_agg("lap_id", log_entries)).cast("long").alias("laps_est"))
 
 
 def session_data_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,11 +21,12 @@ PREDICTION_SCHEMA = T.StructType([
 METRIC_SCHEMA = T.StructType([T.StructField("mae", T.DoubleType()), T.StructField("spearman", T.DoubleType())])
 
 
-def _write(df: DataFrame, path: str, group_col: str, sort_cols) -> None:
+def _write(df: DataFrame, path: str, group_col: str, sort_cols, replace: str) -> None:
     (
         df.repartition(group_col)
         .sortWithinPartitions(group_col, *sort_cols)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", replace)
         .partitionBy(group_col)
         .option("header", True)
         .option("emptyValue", "")
@@ -33,15 +34,15 @@ def _write(df: DataFrame, path: str, group_col: str, sort_cols) -> None:
     )
 
 
-def write_predictions(scored: DataFrame, path: str, group_col: str = "series_id") -> None:
+def write_predictions(scored: DataFrame, path: str, group_col: str = "series_id", replace: str = "static") -> None:
     """Predictions sorted by predicted position (nulls last), ties by driver."""
     rows = scored.select(group_col, *PREDICTION_COLUMNS)
-    _write(rows, path, group_col, [F.asc_nulls_last("predicted_position"), F.asc("driver")])
+    _write(rows, path, group_col, [F.asc_nulls_last("predicted_position"), F.asc("driver")], replace)
 
 
-def write_metrics(metrics: DataFrame, path: str, group_col: str = "series_id") -> None:
+def write_metrics(metrics: DataFrame, path: str, group_col: str = "series_id", replace: str = "static") -> None:
     """One row per group with columns mae, spearman; an undefined metric is an empty field."""
-    _write(metrics.select(group_col, "mae", "spearman"), path, group_col, [])
+    _write(metrics.select(group_col, "mae", "spearman"), path, group_col, [], replace)
 
 
 def read_predictions(spark: SparkSession, path: str, group_col: str = "series_id") -> DataFrame:
