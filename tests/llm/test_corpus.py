@@ -73,7 +73,8 @@ def test_repeated_passages_go_to_the_byte(docs, texts, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
-def test_near_copies_are_the_components_of_exact_links(docs, texts, nothing):
+def near_copy_components(texts):
+    """Size and least linked id of every text's shingle set, by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         words = folded(text)
@@ -83,12 +84,35 @@ def test_near_copies_are_the_components_of_exact_links(docs, texts, nothing):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copy_groups(docs).collect()}
-    assert found == {i: (len(sets[i]), group[i]) for i in sets}
-    assert len(set(group.values())) < len(group)
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def found_components(docs):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copy_groups(docs).collect()}
+
+
+def test_near_copies_are_the_components_of_exact_links(docs, texts, nothing):
+    expected = near_copy_components(texts)
+    assert found_components(docs) == expected
+    assert len({group for _, group in expected.values()}) < len(expected)
     assert near_copies.near_copy_groups(nothing).count() == 0
 
 
+def test_a_large_group_at_the_edge_of_similarity_is_compared_in_blocks(spark, monkeypatch):
+    """Made-up variants of one text, many of them just linked or just not, over several small blocks."""
+    monkeypatch.setattr(near_copies, "BLOCK_NODES", 20)
+    rng = random.Random(3)
+    words, texts = sentence(rng, 150).split(), {}
+    for i in range(90):
+        variant = list(words)
+        for at in rng.sample(range(150), rng.randint(2, 6)):
+            variant[at] = f"new{i}x{at}"
+        texts[i] = " ".join(variant)
+    expected = near_copy_components(texts)
+    assert 1 < len({group for _, group in expected.values()}) < 90
+    assert found_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
+
+
 def test_packing_keeps_every_token_and_wastes_little(docs, texts, nothing):
     from tokenizers import Tokenizer
 
