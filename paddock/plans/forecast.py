@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paddock.session import checkpointed
 from paddock.models import grouped
 from paddock.models.boosting import BoostedTrees, params_frame
-from paddock.models.metrics import metric_table
+from paddock.models.metrics import KNOWN_METRICS, metric_table
 from paddock.plans import scans
 from paddock.plans.features import FEATURES, RunFeatures
 
@@ -59,13 +59,16 @@ def ordered(scored: DataFrame, group_cols: list[str]) -> DataFrame:
 
 
 def failures(rf: RunFeatures) -> DataFrame:
-    hist = scans.history_failures(rf)
-    target = scans.target_failures(rf).select("run_id", "series_id", "reason")
-    with_rows = rf.training_rows.select("run_id").distinct()
-    no_rows = rf.runs.runs.join(rf.admitted.select("run_id").distinct(), "run_id", "left_semi").join(
-        with_rows, "run_id", "left_anti"
-    ).select("run_id", "series_id", F.lit("no_training_rows").alias("reason"))
-    return hist.unionByName(target).unionByName(no_rows)
+    """One row (run_id, series_id, reason) per run that cannot go on, with its first reason."""
+    found = rf.runs.runs.select("run_id", "series_id")
+    for flag, rows in (("_admitted", rf.admitted), ("_target", scans.target_laps(rf)), ("_rows", rf.training_rows)):
+        found = found.join(rows.select("run_id").distinct().withColumn(flag, F.lit(True)), "run_id", "left")
+    reason = (
+        F.when(F.col("_admitted").isNull(), "no_history_round")
+        .when(F.col("_target").isNull(), "no_target")
+        .when(F.col("_rows").isNull(), "no_training_rows")
+    )
+    return found.select("run_id", "series_id", reason.alias("reason")).where("reason is not null")
 
 
 def forecast(rf: RunFeatures, params: DataFrame) -> ForecastResult:
@@ -86,11 +89,17 @@ def default_params(rf: RunFeatures, model_type: str = DEFAULT_MODEL_TYPE, params
     return params_frame(rf.runs.runs, model_type, dict(DEFAULT_MODEL_PARAMS if params is None else params))
 
 
-def write_outputs(spark: SparkSession, result: ForecastResult, rf: RunFeatures, out_dir: str) -> None:
-    """Predictions and metrics CSVs per championship, and the session coverage table."""
+def write_outputs(
+    spark: SparkSession, result: ForecastResult, rf: RunFeatures, out_dir: str, metrics=DEFAULT_METRICS
+) -> None:
+    """Predictions and metrics CSVs per championship, the session coverage and the failed runs.
+
+    A metric that is not asked for is an empty field.
+    """
     from paddock.sources.sinks import write_metrics, write_predictions
 
     write_predictions(result.scored, f"{out_dir}/predictions", "series_id")
-    write_metrics(result.metrics, f"{out_dir}/metrics", "series_id")
+    unwanted = {m: F.lit(None).cast("double") for m in KNOWN_METRICS if m not in metrics}
+    write_metrics(result.metrics.withColumns(unwanted), f"{out_dir}/metrics", "series_id")
     scans.session_coverage(rf).write.mode("overwrite").parquet(f"{out_dir}/session_coverage")
     result.failures.write.mode("overwrite").parquet(f"{out_dir}/failures")

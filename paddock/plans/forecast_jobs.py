@@ -8,6 +8,7 @@ directory unless ``out_dir`` is given.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +16,13 @@ from paddock.models import grouped
 from paddock.models.boosting import MODEL_TYPES, N_BINS, resolve_params
 from paddock.models.metrics import mae as mae_by, metric_table, requested_metrics, spearman as spearman_by
 from paddock.plans.features import FEATURES, RunFeatures, SessionFacts
-from paddock.plans.forecast import DEFAULT_MODEL_PARAMS, ROW_KEY, default_params, forecast, ordered, write_outputs
+from paddock.plans.forecast import (
+    DEFAULT_METRICS, DEFAULT_MODEL_PARAMS, DEFAULT_MODEL_TYPE, ROW_KEY, default_params, failures, forecast, ordered,
+    write_outputs,
+)
 from paddock.plans.jobs import load_context, stand_in_predictions
 from paddock.plans.runs import backtest_runs, request_runs
+from paddock.plans.scans import report_failures
 from paddock.session import checkpointed, scratch_path
 from paddock.sources.sinks import read_metrics, read_predictions, write_metrics, write_predictions
 from paddock.sources.tables import TimingTables, read_requests
@@ -161,11 +166,30 @@ def evaluate_metrics(spark: SparkSession, folder: str) -> DataFrame:
 # --- whole jobs -----------------------------------------------------------------
 
 
-def qualifying_forecast_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The standard forecast for every championship: fit, score, evaluate and write outputs."""
-    rf = load_context(spark, folder)
-    result = forecast(rf, default_params(rf))
-    write_outputs(spark, result, rf, out_dir or scratch_path(spark, "forecast"))
+def qualifying_forecast_run(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    *,
+    series_id: int | None = None,
+    model_type: str = DEFAULT_MODEL_TYPE,
+    model_params: dict | None = None,
+    metrics=DEFAULT_METRICS,
+    **sessions,
+) -> DataFrame:
+    """The whole forecast for every championship: fit, score, evaluate and write outputs.
+
+    ``sessions`` are the settings of ``load_context``: history, target, use_fp1,
+    use_fp2 and use_fp3. Championships that cannot be forecast are written to
+    ``failures`` with the reason, and the others go on; where ``series_id`` names
+    a single one, that is an error.
+    """
+    out = out_dir or scratch_path(spark, "forecast")
+    rf = load_context(spark, folder, series_id=series_id, **sessions)
+    if series_id is not None:
+        report_failures(failures(rf), f"{out}/failures", series_id)
+    result = forecast(rf, default_params(rf, model_type, model_params))
+    write_outputs(spark, result, rf, out, metrics)
     return result.scored.select("series_id", "driver", "predicted_position", "actual_position", "order_no")
 
 
@@ -217,7 +241,9 @@ def batch_forecast_requests(spark: SparkSession, folder: str, out_dir: str | Non
     report.write.mode("overwrite").parquet(f"{base}/validation")
     try:
         done = spark.read.parquet(f"{base}/completed").select("request_id")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         done = spark.createDataFrame([], "request_id long")
     todo = requests.join(report.where("valid").select("request_id"), "request_id", "left_semi").join(
         done, "request_id", "left_anti"

@@ -39,11 +39,13 @@ def load_context(
     use_fp1: bool = True,
     use_fp2: bool = True,
     use_fp3: bool = True,
+    series_id: int | None = None,
 ) -> RunFeatures:
-    """Facts of the folder's tables and one forecast run per championship."""
+    """Facts of the folder's tables and one forecast run per championship, or for the given one alone."""
     tables = TimingTables.load(spark, folder)
     facts = SessionFacts(tables)
-    runs = per_series_runs(tables.calendar, history, target, use_fp1, use_fp2, use_fp3)
+    series = tables.calendar if series_id is None else spark.range(series_id, series_id + 1).toDF("series_id")
+    runs = per_series_runs(series, history, target, use_fp1, use_fp2, use_fp3)
     return RunFeatures(facts, runs)
 
 
@@ -186,9 +188,16 @@ def schedule_scan(spark: SparkSession, folder: str, history=DEFAULT_HISTORY) ->
     return scans.schedule_scan(TimingTables.load(spark, folder).calendar, history)
 
 
-def history_scan(spark: SparkSession, folder: str, history=DEFAULT_HISTORY) -> DataFrame:
-    """Admitted history rounds of every championship."""
-    rf = load_context(spark, folder, history=history)
+def history_scan(
+    spark: SparkSession, folder: str, history=DEFAULT_HISTORY, series_id: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Admitted history rounds of every championship.
+
+    Championships without any are written to ``out_dir`` as a table of
+    failures; where ``series_id`` names a single one, that is an error.
+    """
+    rf = load_context(spark, folder, history=history, series_id=series_id)
+    scans.report_failures(scans.history_failures(rf), out_dir or scratch_path(spark, "history-failures"), series_id)
     return rf.admitted.select(*WEEKEND_KEYS)
 
 
@@ -201,10 +210,21 @@ def practice_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def target_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Current Q laps of the target session of every championship."""
-    rf = load_context(spark, folder)
-    return scans.target_laps(rf).select(
+def target_scan(
+    spark: SparkSession, folder: str, target=DEFAULT_TARGET, series_id: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Current Q laps of the target session of every championship, in the calendar or not.
+
+    Scheduled championships without any are written to ``out_dir`` as a table of
+    failures; where ``series_id`` names a single one, that is an error.
+    """
+    rf = load_context(spark, folder, target=target, series_id=series_id)
+    scans.report_failures(scans.target_failures(rf), out_dir or scratch_path(spark, "target-failures"), series_id)
+    season, rnd = target
+    laps = rf.facts.laps.where((F.col("session_type") == "Q") & (F.col("season") == season) & (F.col("round") == rnd))
+    if series_id is not None:
+        laps = laps.where(F.col("series_id") == series_id)
+    return laps.select(
         "lap_id", "series_id", "season", "round", "driver", "team", "lap_number", "lap_time_us"
     )
 

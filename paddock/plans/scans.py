@@ -49,6 +49,13 @@ def target_failures(rf: RunFeatures) -> DataFrame:
     )
 
 
+def report_failures(failures: DataFrame, path: str, series_id: int | None = None) -> None:
+    """Write the runs that cannot go on as a table; a run of a single championship then raises ValueError."""
+    failures.write.mode("overwrite").parquet(path)
+    if series_id is not None and (failed := failures.sparkSession.read.parquet(path).first()):
+        raise ValueError(f"championship {series_id} cannot be forecast: {failed.reason}")
+
+
 def practice_laps(rf: RunFeatures) -> DataFrame:
     """Current laps of switched-on practice sessions of admitted rounds, reserves included."""
     switches = rf.runs.runs.select(
