@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from paddock.llm.text import WORD, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
+#: Documents of a part, over all sources.
+PART_ROWS = 500
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: float = 3.0) -> DataFrame:
@@ -42,45 +44,48 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_e
     )
 
 
+def _with_copies(docs: DataFrame, kept: list[str], weights: tuple[float, ...], max_epochs: float, seed: int) -> DataFrame:
+    """How often each row goes into the mix: doc (its kept columns), size, source_size, target, copies.
+
+    Rows are dealt by a seeded hash into parts, and the parts of a source follow
+    each other. The one more copy goes to the rows at the beginning of that
+    order, up to the row whose middle word is the last within the target.
+    """
+    parts = docs.count() // PART_ROWS + 1
+    rows = docs.select(
+        F.struct(*kept).alias("doc"), F.struct("source").alias("of"), word_count(F.col("text")).alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+    ).withColumn("part", F.pmod("draw", F.lit(parts)))
+    by_part = rows.groupBy("of", "part").agg(F.sum("size").alias("words"))
+    sizes = by_part.groupBy("of").agg(F.sum("words").alias("source_size")).select("of.source", "source_size")
+    targets = source_targets(sizes, weights, max_epochs).select(F.struct("source").alias("of"), "source_size", "target")
+    earlier = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = by_part.select("of", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
+    before = Window.partitionBy("of", "part").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    middle = F.col("start") + F.coalesce(F.sum("size").over(before), F.lit(0)) + F.col("size") / 2
+    whole = F.floor(F.try_divide("target", "source_size"))
+    more = (middle <= F.col("target") - whole * F.col("source_size")).cast("long")
+    return rows.join(starts.join(targets, "of"), ["of", "part"]).select(
+        "doc", "size", "source_size", "target", F.when(F.col("size") > 0, whole + more).otherwise(0).alias("copies"))
+
+
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
     """Words that the mix takes of each document, repeats counted.
 
-    Every document of a source is repeated by the same rate, target / source
-    size: whole repetitions, and a fractional one whose word count is rounded
-    up or down by a seeded draw from doc_id. A source's total so stays within
-    a few words of its target however uneven its documents are. A null or empty
-    text has size 0 and gives nothing; a null source is a source of its own;
-    repeated rows each count.
+    Documents are taken whole. Each is repeated as often as its source's rate,
+    target / source size, has whole repetitions, and a seeded choice of them
+    once more, so that the source's total is at most half a document away from
+    its target. A null or empty text has size 0 and gives nothing; a null source
+    is a source of its own; repeated rows each count.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    targets = targets.withColumnRenamed("source", "of")
-    taken = F.floor(F.col("size") * F.col("target") / F.col("source_size") + draw)
-    return sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source_size", "target",
-        F.when(F.col("size") > 0, F.least(taken, F.floor(F.col("size") * F.lit(float(max_epochs)))))
-        .otherwise(0).cast("long").alias("taken"),
-    )
+    return _with_copies(docs, ["doc_id"], weights, max_epochs, seed).select(
+        "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
-    """The mixed corpus itself, with the columns of the documents.
-
-    A document taken two and a half times gives two whole rows and one row that
-    holds its first half; the words of such a part are joined by single spaces,
-    and its n_chars, where there is one, is that of the part.
-    """
-    plan = mix_plan(docs, weights, max_epochs, seed).select(F.col("doc_id").alias("_id"), "size", "taken").distinct()
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    taken = docs.select(F.struct(*docs.columns).alias("doc")).join(plan.where("taken > 0"), F.col("doc.doc_id") == F.col("_id"))
-    taken = taken.select("doc", "size", "taken", F.explode(copies).alias("copy"))
-    part = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
-    text = F.when(part == F.col("size"), F.col("doc.text")).otherwise(
-        F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit(WORD), 0), F.lit(1), part), " "))
-    mixed = taken.select("doc", text.alias("part"))
-    own = {"text": F.col("part"), "n_chars": F.length("part").cast("long")}
-    return mixed.select(*[own.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    """The mixed corpus itself: the rows of the documents, unchanged, each as often as mix_plan takes it."""
+    mixed = _with_copies(docs, docs.columns, weights, max_epochs, seed)
+    return mixed.select("doc", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))).select("doc.*")
 
 
 def mixing_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,6 +169,26 @@ def test_mix_reaches_capped_targets(docs, texts, nothing):
     assert mixing.mix_plan(nothing).count() == 0
 
 
+def test_mix_takes_whole_texts(spark, docs, nothing):
+    rng = random.Random(3)
+    rows = [(i if i % 7 else None, f"{i}\n\n{sentence(rng, rng.randint(5, 60))}\tend", "abc"[i % 3] if i % 3 else None) for i in range(1500)]
+    rows += [(-1, " ", "no words"), (-2, None, "no words")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    size = {text: len(WORD.findall(text or "")) for _, text, _ in rows}
+    target = {r.source: r.target for r in mixing.source_targets(
+        spark.createDataFrame([(s, sum(size[t] for _, t, x in rows if x == s)) for s in {r[2] for r in rows}], "source string, source_size long")).collect()}
+    mixed = Counter(map(tuple, mixing.mix_documents(table).collect()))
+    assert set(mixed) <= set(rows)
+    for source in (None, "b", "c"):
+        own = [r for r in rows if r[2] == source]
+        rate = target[source] / sum(size[r[1]] for r in own)
+        assert {mixed[r] for r in own} == {math.floor(rate), math.floor(rate) + 1}
+        assert abs(sum(size[r[1]] * mixed[r] for r in own) - target[source]) <= 32
+    taken = Counter((r.doc_id, r.taken) for r in mixing.mix_plan(table).collect())
+    assert taken == Counter((r[0], size[r[1]] * mixed[r]) for r in rows)
+    assert mixing.mix_documents(docs).columns == docs.columns and mixing.mix_documents(nothing).count() == 0
+
+
 def test_language_model_scores(docs, texts, nothing):
     from pyspark.sql import functions as F
 
