@@ -6,7 +6,7 @@ every stage's result as Parquet and hands the written table to the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.mixing import mix_documents
@@ -17,21 +17,31 @@ from paddock.llm.repeats import without_repeats
 from paddock.session import scratch_path
 
 
+def _row() -> Column:
+    """Names a row by its doc_id and text, so that rows without a doc_id or with the same one stay apart."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely junk than text, and those without any text."""
-    good = quality_scores(docs).where("quality >= 0.5").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    return quality_scores(docs, docs.columns).where("quality >= 0.5").select(docs.columns)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    kept = near_copy_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near copies: that with the smallest doc_id, or any if none has one."""
+    named = docs.withColumn("_row", _row())
+    groups = near_copy_groups(named.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").dropDuplicates(["_row"])
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = named.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return named.join(kept.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur elsewhere too; documents with nothing left go."""
-    return without_repeats(docs).where("text <> ''")
+    named = docs.withColumns({"_doc_id": F.col("doc_id"), "doc_id": _row()})
+    cut = without_repeats(named).where("text <> ''")
+    return cut.withColumn("doc_id", F.col("_doc_id")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

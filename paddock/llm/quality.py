@@ -9,10 +9,13 @@ hashed shapes of neighbouring characters, which then judges every text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from paddock.llm.linear import fit_logistic, sigmoid
 from paddock.llm.text import CODES, arrow_rows, prefix_hashes, span_hashes, text_chunks, words
@@ -132,26 +135,25 @@ def _examples(batches):
             yield arrow_rows(schema, _pattern(data, bounds), [x.tobytes() for x in shares])
 
 
-def quality_scores(docs: DataFrame) -> DataFrame:
-    """doc_id and quality, the probability that a text is good, for every document.
+def quality_scores(docs: DataFrame, kept: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The kept columns and quality, the probability that a text is good, of every document.
 
     The label model counts the votes on all texts; the scorer is fitted on the
-    SAMPLE_ROWS documents whose doc_id hashes lowest. A null or empty text
+    SAMPLE_ROWS documents whose doc_id, or text without one, hashes lowest. A null or empty text
     holds nothing to keep and has quality 0. An empty table gives no rows;
     repeated rows are scored each.
     """
+    scored = docs.select(*dict.fromkeys([*kept, "text"]))
     docs = docs.select("doc_id", "text")
     found = docs.select("text").mapInArrow(_patterns, "pattern long").groupBy("pattern").count().toPandas()
     keys = found["pattern"].to_numpy(np.int64)
     patterns = keys[:, None] // 3 ** np.arange(len(RULES)) % 3
     good = dict(zip(keys.tolist(), label_model(patterns, found["count"].to_numpy(float))))
-    place = F.xxhash64(F.lit(5), "doc_id")
+    place = F.xxhash64(F.lit(5), F.coalesce("doc_id", F.xxhash64("text")))
     lowest = docs.select(place.alias("place")).orderBy("place").limit(SAMPLE_ROWS).agg(F.max("place")).first()[0]
     sample = docs.where(place <= F.lit(lowest)).select("text").mapInArrow(_examples, "pattern long, shares binary").toPandas()
     shares = np.frombuffer(b"".join(sample["shares"]), np.float32).reshape(-1, FEATURES)
     weights = fit_logistic(shares, sample["pattern"].map(good).to_numpy(float))
-    schema = pa.schema([("doc_id", pa.int64()), ("quality", pa.float64())])
-
     def score(batches):
         for batch in batches:
             for rows, data, bounds in text_chunks(batch):
@@ -159,9 +161,10 @@ def quality_scores(docs: DataFrame) -> DataFrame:
                 np.cumsum(weights[_grams(data, bounds)], out=sums[1:])
                 size = np.diff(bounds)
                 quality = sigmoid(np.diff(sums[bounds]) / (size + PRIOR_BYTES) + weights[-1])
-                yield arrow_rows(schema, batch.column("doc_id")[rows], np.where(size > 0, quality, 0.0))
+                columns = [batch.column(c)[rows] for c in kept]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.where(size > 0, quality, 0.0))], names=[*kept, "quality"])
 
-    return docs.mapInArrow(score, "doc_id long, quality double")
+    return scored.mapInArrow(score, StructType([*scored.select(*kept).schema, StructField("quality", DoubleType())]))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

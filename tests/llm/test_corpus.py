@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from paddock.llm import archive, fingerprints, language_model, mixing, near_copies, neighbours, packing, quality, repeats, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -142,6 +143,25 @@ def test_recipes_use_every_length_once():
     assert used == Counter({x: int(n) for x, n in enumerate(counts) if n})
 
 
+def test_pipeline_tells_rows_apart_without_doc_ids(spark):
+    """Made-up rows: exact repeats of a row, one doc_id for two texts, and rows without a doc_id."""
+    rng = random.Random(5)
+    prose = lambda: " ".join("The " + sentence(rng, 8).replace(" ", " of the ", 2) + "." for _ in range(12))
+    junk = "$$$ ### BUY!!! NOW!!! %%% " * 30
+    a, b, c, d, e = (prose() for _ in range(5))
+    shared = sentence(rng, 120)
+    rows = [(1, a), (1, a), (1, b), (None, c), (None, c), (None, d), (None, junk), (7, e), (3, e), (None, e)]
+    table = lambda rows: spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    found = lambda df: Counter((r.doc_id, r.text) for r in df.collect())
+    good = [r for r in rows if r[1] != junk]
+    assert found(corpus_pipeline.keep_good_texts(spark, table(rows), "")) == Counter(good)
+    single = [(1, a), (1, b), (None, c), (None, d), (3, e)]
+    assert found(corpus_pipeline.keep_one_near_copy(spark, table(good), "")) == Counter(single)
+    passages = [(None, f"{a} {shared}"), (None, f"{b}\n{shared}"), (2, c), (2, f"{d}\t{shared}")]
+    left = found(corpus_pipeline.cut_repeated_passages(spark, table(passages), ""))
+    assert sum(left.values()) == 4 and left[2, c] == 1 and not any(shared in text for _, text in left)
+
+
 def test_mix_reaches_capped_targets(docs, texts, nothing):
     rows = mixing.mix_plan(docs).collect()
     size = {i: len(WORD.findall(t or "")) for i, t in texts.items()}
