@@ -1,6 +1,8 @@
 """Order MinHash fingerprints of texts, in DataFrame functions only.
 
-A text's k-mers are pairs of neighbouring words. Each is numbered by how often
+A text's k-mers are pairs of neighbouring words; a long run without spaces, as in
+Chinese text or tables, counts as one word for each of its characters, made of that
+and the next ones. Each k-mer is numbered by how often
 it occurred before, so that repeats count, and hashed with that number. A
 fingerprint has SLOTS entries; each takes the two k-mers whose hashes follow
 its own point of the hash range, puts them in the order of the text and hashes
@@ -18,6 +20,8 @@ SLOTS = 64
 PLACE_BITS = 24
 PLACE = (1 << PLACE_BITS) - 1
 RANGE_ROWS, MOST_RANGES = 5000, 1000
+#: Characters between two spaces that still are one word, and those of each word that a longer run gives.
+LONGEST_WORD, RUN_WORD = 40, 8
 
 
 def _pack(hashed: Column, place: Column) -> Column:
@@ -30,15 +34,23 @@ def _halving(start: Column, step) -> Column:
     return F.aggregate(widths, start.cast("int"), step)
 
 
+def _words(text: Column) -> Column:
+    """What stands between spaces, longer runs as overlapping words that begin at each of their characters."""
+    words = F.split(text, " ")
+    inside = lambda run: F.regexp_extract_all(run, F.lit(f"(?s)(?=(.{{1,{RUN_WORD}}}))"), 1)
+    finer = F.flatten(F.transform(words, lambda x: F.when(F.length(x) > LONGEST_WORD, inside(x)).otherwise(F.array(x))))
+    return F.when(text.rlike(f"[^ ]{{{LONGEST_WORD + 1}}}"), finer).otherwise(words)
+
+
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of a text column, an array of SLOTS numbers; null counts as empty.
 
-    Words are what stands between spaces. A text of one word has one k-mer.
+    A text of one word has one k-mer.
     """
     grams, numbered = f"_{name}_grams", f"_{name}_numbered"
     key = lambda x: F.shiftright(x, PLACE_BITS)
     parts = f"_{name}_words"
-    df = df.withColumn(parts, F.split(F.coalesce(F.col(text), F.lit("")), " "))
+    df = df.withColumn(parts, _words(F.coalesce(F.col(text), F.lit(""))))
     pairs = F.zip_with(parts, F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(1))), lambda a, b: F.xxhash64(a, b))
     whole = F.when(F.size(parts) > 1, F.slice(pairs, F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1)))).otherwise(pairs)
     df = df.withColumn(grams, F.sort_array(F.transform(whole, _pack))).drop(parts)

@@ -248,6 +248,17 @@ def test_fingerprints(docs, texts, nothing):
     assert fingerprints.edit_fingerprints(nothing).count() == 0
 
 
+def test_fingerprints_compare_texts_without_spaces(spark):
+    rng = random.Random(4)
+    run = lambda: "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(600))
+    a, b, c = run(), run(), run()
+    table = spark.createDataFrame([(a + b, a + c)], "one string, half string")
+    for name in ("one", "half"):
+        table = fingerprints.with_fingerprint(table, name, f"{name}_print")
+    half, same = table.select(fingerprints.likeness("one_print", "half_print"), fingerprints.likeness("one_print", "one_print")).first()
+    assert 0.05 < half < 0.8 and same == 1
+
+
 def test_archive_round_trip(spark, scratch):
     pages = [(1, "http://a", "x" * 1500), (2, None, "x" * 1500), (3, "u v", "short"), (4, "", "short"), (5, "u", None), (6, "ü", "ü" * 700)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
