@@ -8,10 +8,10 @@ splits the pointers to the suffixes by their first word, those with an equal
 one by their second, and so on; the size of each equal part is the count of a
 phrase, and parts too small to hold a frequent phrase are left unsorted.
 
-Most suffixes never get that far. Counts by hash of all single words and pairs,
-in a table of fixed size, tell which beginnings may be frequent, and a suffix is
-cut at its first pair that is not. Counts in that table are never too small, so
-nothing frequent is lost, however full it is.
+Most suffixes never get that far. A table of counts by hash tells which words and
+pairs may be frequent, a second one which longer runs of such pairs, and a suffix
+is cut where its beginning cannot be frequent any more. A table has a fixed size,
+but its counts are never too small, so nothing frequent is lost, however full it is.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ _LOWER[65:91] += 32
 
 
 class _Words:
-    """The words of a chunk of texts, with their language, their hash and that of each word with the next one."""
+    """The words of a chunk of texts, with their language and hash."""
 
     def __init__(self, langs: pa.DictionaryArray, data: np.ndarray, bounds: np.ndarray):
         self.data = data
@@ -59,7 +59,21 @@ class _Words:
         self.joined[:-1] = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
         seeds = np.array([zlib.crc32(lang.encode()) for lang in langs.dictionary.to_pylist()], np.uint64)
         self.hash = mix(span_hashes(prefix_hashes(FOLDED_CODES[data]), self.begin, self.end) + seeds[self.lang])
-        self.pair = mix(self.hash * np.uint64(3) + np.roll(self.hash, -1))
+
+    def beginnings(self, tables: list[np.ndarray], longest: int = LONGEST) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each number of words up to the longest: where a beginning of that length may be frequent, and its hash."""
+        ahead = lambda values, k: np.append(values[k:], np.zeros(min(k, len(values)), values.dtype))
+        fits, run, pairs = np.ones(len(self.hash), bool), self.hash, self.joined
+        for k in range(longest):
+            if k:
+                fits, run = fits & ahead(pairs, k - 1), mix(run * np.uint64(3) + ahead(self.hash, k))
+            if len(tables) > (k > 1):
+                bits = tables[k > 1]
+                place = run % np.uint64(len(bits) * 8)
+                fits = fits & (bits[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8) & 128).astype(bool)
+            if k == 1:
+                pairs = fits
+            yield fits, run
 
     def texts(self) -> pa.Array:
         """The words themselves, in lower case."""
@@ -80,20 +94,22 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, _Words]]:
             yield langs.dictionary, found
 
 
-def _frequent_places(docs: DataFrame, least: int) -> np.ndarray:
-    """A bit for each place of the table of counts: whether words and pairs hashed to it occur at least ``least`` times.
+def _frequent_places(docs: DataFrame, least: int, blocks: int, tables: list[np.ndarray]) -> np.ndarray:
+    """A bit for each place of the next table: whether beginnings hashed to it occur at least ``least`` times.
 
-    Tasks send their counts in blocks, as places and counts of at most
-    ``least``; the bits, 4 MB at most, come to the driver.
+    The first table counts words and pairs, the second longer beginnings. Tasks
+    send their counts in blocks, as places and counts of at most ``least``; the
+    bits, 4 MB at most, come to the driver.
     """
-    blocks = min(MOST_BLOCKS, blocks_for(docs, BLOCK_TEXT))
+    shortest, longest = (3, LONGEST) if tables else (1, 2)
     kind = np.min_scalar_type(least)
 
     def count(batches):
         counts = np.zeros(blocks * BLOCK, np.uint32)
         for batch in batches:
             for _, found in _chunks(batch):
-                np.add.at(counts, np.concatenate([found.hash, found.pair[found.joined]]) % np.uint64(len(counts)), 1)
+                for fits, run in list(found.beginnings(tables, longest))[shortest - 1 :]:
+                    np.add.at(counts, run[fits] % np.uint64(len(counts)), 1)
         for block, own in enumerate(counts.reshape(blocks, BLOCK)):
             places = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays(
@@ -126,19 +142,15 @@ def _suffixes(docs: DataFrame, least: int) -> DataFrame:
 
     A row without words counts all words of its language.
     """
-    bits = _frequent_places(docs, least)
-
-    def often(hashes):
-        place = hashes % np.uint64(len(bits) * 8)
-        return (bits[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8) & 128).astype(bool)
+    blocks, tables = min(MOST_BLOCKS, blocks_for(docs, BLOCK_TEXT)), []
+    for _ in range(2):
+        tables.append(_frequent_places(docs, least, blocks, tables))
 
     def run(batches):
         gathered, rows = [], 0
         for batch in batches:
             for langs, found in _chunks(batch):
-                inside, on = [often(found.hash)], found.joined & often(found.pair)
-                for k in range(LONGEST - 1):
-                    inside.append(inside[-1] & np.append(on[k:], np.zeros(min(k, len(on)), bool)))
+                inside = [fits for fits, _ in found.beginnings(tables)]
                 texts = found.texts().dictionary_encode()
                 codes = np.append(texts.indices.to_numpy(), np.zeros(LONGEST, np.int32))
                 at = np.flatnonzero(inside[0])
