@@ -18,6 +18,7 @@ import hashlib
 import os
 import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,7 @@ class PieceEncoder:
                 self.shorter[piece] = open_[-1]
             open_.append(piece)
         self.automaton.make_automaton()
+        self.written = [str(i) for i in range(len(library))]
         self.adjacent = _Recent(self._adjacent)
         self.words = _Recent(self._word)
         self.split = self._split()
@@ -142,7 +144,7 @@ class PieceEncoder:
         for piece in self.pieces(word):
             known = self.ids.get(piece)
             ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, with the closing id."""
@@ -207,7 +209,7 @@ def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
 
     def row(encoder, text):
         ids = encoder.encode(text)
-        return len(ids), digest(" ".join(map(str, ids))), digest(encoder.library.decode(ids))
+        return len(ids), digest(" ".join([encoder.written[i] for i in ids])), digest(encoder.library.decode(ids))
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
                         ("decoded_sha256", pa.string())])
