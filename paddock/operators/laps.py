@@ -67,16 +67,21 @@ def practice_gap(cur_laps: DataFrame, session_types: list[str] | None = None) ->
     per_driver = (
         cur_laps.where(F.col("session_type").isin(types))
         .groupBy(*SESSION_KEYS, "driver")
-        .agg(F.min("lap_time_us").alias("_best_us"))
+        .agg(F.min("lap_time_us").alias("best_us"))
     )
-    fastest = per_driver.groupBy(*SESSION_KEYS).agg(F.min("_best_us").alias("_fastest_us"))
+    return gap_to_fastest(per_driver)
+
+
+def gap_to_fastest(per_driver: DataFrame) -> DataFrame:
+    """Gaps in seconds from one row per session and driver (null driver included) with the best lap ``best_us``."""
+    fastest = per_driver.groupBy(*SESSION_KEYS).agg(F.min("best_us").alias("_fastest_us"))
     return (
         per_driver.where(F.col("driver").isNotNull())
         .join(fastest, SESSION_KEYS)
         .select(
             *SESSION_KEYS,
             "driver",
-            (micros_to_seconds("_best_us") - micros_to_seconds("_fastest_us")).alias("gap"),
+            (micros_to_seconds("best_us") - micros_to_seconds("_fastest_us")).alias("gap"),
         )
     )
 

@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import is_finite, micros_to_seconds, recency_weight, truncated_position
 from paddock.operators.current import current_laps, current_results
-from paddock.operators.laps import practice_gap
+from paddock.operators.laps import gap_to_fastest
 from paddock.operators.results import first_classified_label
 from paddock.plans.runs import ForecastRuns
-from paddock.sources.schemas import PRACTICE_SESSIONS, WEEKEND_KEYS
+from paddock.session import checkpointed
+from paddock.sources.schemas import PRACTICE_SESSIONS, SESSION_KEYS, WEEKEND_KEYS
 from paddock.sources.tables import TimingTables
 
 FEATURES = ["best_qual_time", "driver_avg_qual_pos", "constructor_strength", "fp1_gap", "fp2_gap", "fp3_gap"]
@@ -53,6 +54,18 @@ class SessionFacts:
         """Current laps: the latest received version of each lap."""
         return current_laps(self.tables.laps)
 
+    @cached_property
+    def driver_sessions(self) -> DataFrame:
+        """One row per session and driver: best lap and first-lap team; laps without a driver share a row.
+
+        The lap table is read once for it. It is written, because most other
+        facts derive from it, and is far smaller than the laps.
+        """
+        order = F.struct(F.col("lap_number").isNull().alias("nl"), F.col("lap_number"), F.col("lap_id"))
+        return self.laps.groupBy(*SESSION_KEYS, "driver").agg(
+            F.min("lap_time_us").alias("best_us"), F.min_by("team", order).alias("constructor")
+        ).transform(checkpointed)
+
     @cached_property
     def q_results(self) -> DataFrame:
         """Current qualifying (Q) classifications."""
@@ -66,22 +79,15 @@ class SessionFacts:
     @cached_property
     def q_available(self) -> DataFrame:
         """Weekends whose Q session has at least one current lap and one current result row."""
-        with_laps = self.laps.where(F.col("session_type") == "Q").select(*WEEKEND_KEYS).distinct()
+        with_laps = self.driver_sessions.where(F.col("session_type") == "Q").select(*WEEKEND_KEYS).distinct()
         with_results = self.q_results.select(*WEEKEND_KEYS).distinct()
         return with_laps.join(with_results, WEEKEND_KEYS, "left_semi")
 
     @cached_property
     def q_driver_laps(self) -> DataFrame:
-        """Per Q session and non-null driver: best lap (seconds) and first-lap team, in one aggregation."""
-        order = F.struct(F.col("lap_number").isNull().alias("nl"), F.col("lap_number"), F.col("lap_id"))
-        return (
-            self.laps.where((F.col("session_type") == "Q") & F.col("driver").isNotNull())
-            .groupBy(*WEEKEND_KEYS, "driver")
-            .agg(
-                micros_to_seconds(F.min("lap_time_us")).alias("best_qual_time"),
-                F.min_by("team", order).alias("constructor"),
-            )
-        )
+        """Per Q session and non-null driver: best lap (seconds) and first-lap team."""
+        return self.driver_sessions.where((F.col("session_type") == "Q") & F.col("driver").isNotNull()).select(
+            *WEEKEND_KEYS, "driver", micros_to_seconds("best_us").alias("best_qual_time"), "constructor")
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -95,7 +101,7 @@ class SessionFacts:
     @cached_property
     def practice_gaps(self) -> DataFrame:
         """Per weekend and driver: the FP1, FP2 and FP3 gaps as columns (one pre-aggregated pivot)."""
-        gaps = practice_gap(self.laps)
+        gaps = gap_to_fastest(self.driver_sessions.where(F.col("session_type").isin(PRACTICE_SESSIONS)))
         return gaps.groupBy(*WEEKEND_KEYS, "driver").agg(
             *[F.max(F.when(F.col("session_type") == s, F.col("gap"))).alias(f"{s.lower()}_gap") for s in PRACTICE_SESSIONS]
         )
@@ -104,7 +110,7 @@ class SessionFacts:
     def practice_sessions(self) -> DataFrame:
         """Practice sessions that have at least one current lap."""
         return (
-            self.laps.where(F.col("session_type").isin(PRACTICE_SESSIONS))
+            self.driver_sessions.where(F.col("session_type").isin(PRACTICE_SESSIONS))
             .select(*WEEKEND_KEYS, "session_type")
             .distinct()
         )
@@ -159,10 +165,15 @@ class RunFeatures:
             "qual_position",
         )
 
+    @cached_property
+    def written_training_rows(self) -> DataFrame:
+        """The training rows as a written table, from which every fitted statistic is taken."""
+        return self.training_rows.transform(checkpointed)
+
     @cached_property
     def driver_form(self) -> DataFrame:
         """Mean label per run and driver over the training rows (a target encoding)."""
-        return self.training_rows.groupBy("run_id", "driver").agg(
+        return self.written_training_rows.groupBy("run_id", "driver").agg(
             F.avg("qual_position").alias("driver_avg_qual_pos"), F.count(F.lit(1)).alias("rows")
         )
 
@@ -174,7 +185,7 @@ class RunFeatures:
     @cached_property
     def gap_means(self) -> DataFrame:
         """Per run, the mean of each gap column over its non-null training values."""
-        return self.training_rows.groupBy("run_id").agg(*[F.avg(g).alias(g) for g in GAPS])
+        return self.written_training_rows.groupBy("run_id").agg(*[F.avg(g).alias(g) for g in GAPS])
 
     @cached_property
     def prior_results(self) -> DataFrame:
@@ -233,7 +244,7 @@ class RunFeatures:
     def imputed_training_rows(self) -> DataFrame:
         """Training rows with each null gap replaced by its run's column mean."""
         means = self.gap_means.select("run_id", *[F.col(g).alias(f"_mean_{g}") for g in GAPS])
-        return self.training_rows.join(means, "run_id").select(
+        return self.written_training_rows.join(means, "run_id").select(
             *[c for c in self.training_rows.columns if c not in GAPS],
             *[F.coalesce(g, f"_mean_{g}").alias(g) for g in GAPS],
         )
@@ -266,3 +277,12 @@ class RunFeatures:
             "run_id", "series_id", "season", "round", "driver", "constructor", *FEATURES, "qual_position",
             "driver_used_fallback", "team_used_fallback",
         )
+
+
+def strength_by_target(rf: RunFeatures) -> DataFrame:
+    """Team strength of every run by championship and target season; the row with a null team name holds the fallback."""
+    runs = rf.runs.runs.select("run_id", "series_id", "target_season")
+    teams = rf.team_strength.drop("series_id").join(runs, "run_id").select("series_id", "target_season", "team_name", "strength")
+    fallback = rf.team_fallback.join(runs, "run_id").select(
+        "series_id", "target_season", F.lit(None).cast("string").alias("team_name"), F.col("team_fallback").alias("strength"))
+    return teams.unionByName(fallback)

@@ -24,6 +24,7 @@ from paddock.models.boosting import BoostedTrees, params_frame
 from paddock.models.metrics import KNOWN_METRICS, metric_table
 from paddock.plans import scans
 from paddock.plans.features import FEATURES, RunFeatures
+from paddock.sources.schemas import WEEKEND_KEYS
 
 ROW_KEY = ["series_id", "season", "round", "driver"]
 
@@ -44,9 +45,9 @@ class ForecastResult:
     failures: DataFrame    # run_id, series_id, reason
 
 
-def train(rf: RunFeatures, params: DataFrame) -> BoostedTrees:
-    """Fit one model per run on its training features (rows without a label are skipped)."""
-    return grouped.fit(rf.training_features, params, FEATURES, "qual_position", ROW_KEY, model_col="run_id")
+def train(rf: RunFeatures, params: DataFrame, block_trees: int | None = None, state_dir: str | None = None) -> BoostedTrees:
+    """Fit one model per run on its training features (rows without a label are skipped), in blocks of trees if asked to."""
+    return grouped.fit(rf.training_features, params, FEATURES, "qual_position", ROW_KEY, block_trees=block_trees, state_dir=state_dir)
 
 
 def ordered(scored: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -61,11 +62,13 @@ def ordered(scored: DataFrame, group_cols: list[str]) -> DataFrame:
 def failures(rf: RunFeatures) -> DataFrame:
     """One row (run_id, series_id, reason) per run that cannot go on, with its first reason."""
     found = rf.runs.runs.select("run_id", "series_id")
-    for flag, rows in (("_admitted", rf.admitted), ("_target", scans.target_laps(rf)), ("_rows", rf.training_rows)):
+    q_laps = rf.facts.driver_sessions.where("session_type = 'Q'").select(*WEEKEND_KEYS).distinct()
+    target = rf.runs.targets.join(q_laps, WEEKEND_KEYS, "left_semi")
+    for flag, rows in (("_target", target), ("_admitted", rf.admitted), ("_rows", rf.written_training_rows)):
         found = found.join(rows.select("run_id").distinct().withColumn(flag, F.lit(True)), "run_id", "left")
     reason = (
-        F.when(F.col("_admitted").isNull(), "no_history_round")
-        .when(F.col("_target").isNull(), "no_target")
+        F.when(F.col("_target").isNull(), "no_target")
+        .when(F.col("_admitted").isNull(), "no_history_round")
         .when(F.col("_rows").isNull(), "no_training_rows")
     )
     return found.select("run_id", "series_id", reason.alias("reason")).where("reason is not null")

@@ -7,18 +7,17 @@ directory unless ``out_dir`` is given.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.models import grouped
-from paddock.models.boosting import MODEL_TYPES, N_BINS, resolve_params
+from paddock.models.boosting import MODEL_TYPES, N_BINS, BoostedTrees, resolve_params
 from paddock.models.metrics import mae as mae_by, metric_table, requested_metrics, spearman as spearman_by
 from paddock.plans.features import FEATURES, RunFeatures, SessionFacts
 from paddock.plans.forecast import (
     DEFAULT_METRICS, DEFAULT_MODEL_PARAMS, DEFAULT_MODEL_TYPE, ROW_KEY, default_params, failures, forecast, ordered,
-    write_outputs,
+    train, write_outputs,
 )
 from paddock.plans.jobs import load_context, stand_in_predictions
 from paddock.plans.runs import backtest_runs, request_runs
@@ -30,6 +29,8 @@ from paddock.sources.tables import TimingTables, read_requests
 # Settings of the plain boosted-tree fit (no regularisation terms).
 GBT_PARAMS = {"n_estimators": 200, "max_depth": 4, "learning_rate": 0.05, "min_child_weight": 3.0,
               "subsample": 0.8, "random_state": 42}
+#: Trees that grow before the running prediction is written.
+TREE_BLOCK = 100
 
 
 def _fitted(model) -> DataFrame:
@@ -41,65 +42,57 @@ def _fitted(model) -> DataFrame:
 def train_gbt(spark: SparkSession, folder: str, model_type: str = "gbt", params: dict | None = None) -> DataFrame:
     """In-sample fitted values of one plain boosted-tree model per championship."""
     rf = load_context(spark, folder)
-    from paddock.plans.forecast import train
-
     return _fitted(train(rf, default_params(rf, model_type, GBT_PARAMS if params is None else params)))
 
 
-def train_regularized_gbt(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
-    """In-sample fitted values with the full regularised objective, one model per championship."""
-    rf = load_context(spark, folder)
-    from paddock.plans.forecast import train
+def train_regularized_gbt(
+    spark: SparkSession, folder: str, params: dict | None = None, state_dir: str | None = None, block_trees: int = TREE_BLOCK
+) -> DataFrame:
+    """In-sample fitted values with the full regularised objective, one model per championship.
 
-    return _fitted(train(rf, default_params(rf, "xgboost", DEFAULT_MODEL_PARAMS if params is None else params)))
+    The running prediction is written after each block of trees. Given the same
+    ``state_dir``, a run that was stopped goes on from there.
+    """
+    rf = load_context(spark, folder)
+    settings = default_params(rf, "xgboost", DEFAULT_MODEL_PARAMS if params is None else params)
+    return _fitted(train(rf, settings, block_trees, state_dir))
 
 
 def predict_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Raw predictions of the plain model for each championship's target rows."""
     rf = load_context(spark, folder)
-    from paddock.plans.forecast import train
-
     model = train(rf, default_params(rf, "gbt", GBT_PARAMS))
     return model.predict(rf.target_features).select("series_id", "driver", "predicted_position")
 
 
-def tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    """The fitted trees of each championship's forecast model, one row per node.
+def tree_nodes(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """The fitted trees of each championship's forecast model, one row per node, written as a table.
 
     Tree 0 is a single leaf with the mean label. Node 0 is a tree's root, and
     node n has the children 2n + 1 (values below the threshold) and 2n + 2.
+    ``stored_predictions`` scores with the table in a later run.
     """
-    from paddock.plans.forecast import train
-
+    path = model_dir or scratch_path(spark, "tree-nodes")
     rf = load_context(spark, folder)
     model = train(rf, default_params(rf, "xgboost", DEFAULT_MODEL_PARAMS))
-    split = ~F.col("is_leaf")
-    nodes = model.nodes.select(
-        "run_id", "tree", (F.col("node") - 1).cast("int").alias("node"),
-        F.when(split, F.element_at(F.array(*map(F.lit, FEATURES)), F.col("feature_idx") + 1)).alias("feature"),
-        F.when(split, F.col("threshold")).alias("threshold"), F.when(split, F.col("null_left")).alias("missing_left"),
-        F.when(F.col("is_leaf"), F.col("value")).alias("leaf_value"))
-    root = model.base.selectExpr("run_id", "0 as tree", "0 as node", "cast(null as string) as feature",
-                                 "cast(null as double) as threshold", "cast(null as boolean) as missing_left", "base as leaf_value")
-
-    def open_thresholds(batches):
-        """The fit sends values up to a threshold left; the next larger number says the same with 'below'."""
-        for rows in batches:
-            rows["threshold"] = np.nextafter(rows["threshold"].to_numpy(float), np.inf)
-            yield rows
-
-    named = nodes.unionByName(root).join(rf.runs.runs.select("run_id", "series_id"), "run_id")
-    return named.select("series_id", "tree", "node", "feature", "threshold", "missing_left", "leaf_value").mapInPandas(
-        open_thresholds, "series_id long, tree int, node int, feature string, threshold double, missing_left boolean, leaf_value double")
+    nodes = model.nodes.join(rf.runs.runs.select("run_id", "series_id"), "run_id").select("series_id", *grouped.NODE_TYPES)
+    nodes.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def stored_predictions(spark: SparkSession, folder: str, model_dir: str) -> DataFrame:
+    """Predictions for each championship's target rows from trees that ``tree_nodes`` wrote, without fitting again."""
+    model = BoostedTrees(model_col="series_id", features=FEATURES, nodes=spark.read.parquet(model_dir))
+    target = load_context(spark, folder).target_features.join(model.base.select("series_id"), "series_id", "left_semi")
+    return model.predict(target).select("series_id", "driver", "predicted_position")
 
 
 def tree_row_sample(spark: SparkSession, folder: str, trees: int = 200, subsample: float = 0.8,
                     seed: int = 42) -> DataFrame:
     """Rows kept by each tree's sample: the same draw the trainer makes."""
     rows = load_context(spark, folder).training_features.select(*ROW_KEY)
-    row_hash = grouped.sample_hash_column(ROW_KEY)
-    per_tree = rows.select("*", row_hash.alias("_h"), F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
-    kept = per_tree.where(grouped.sample_unit_column(F.lit(seed), F.col("tree"), F.col("_h")) < F.lit(subsample))
+    per_tree = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
+    kept = per_tree.where(grouped.row_in_tree(F.lit(seed), F.col("tree"), ROW_KEY, F.lit(subsample)))
     return kept.select("series_id", F.col("tree").cast("int").alias("tree"), "season", "round", "driver")
 
 
@@ -193,11 +186,13 @@ def qualifying_forecast_run(
     return result.scored.select("series_id", "driver", "predicted_position", "actual_position", "order_no")
 
 
-def _validation(rf: RunFeatures, requests: DataFrame) -> DataFrame:
+def request_validation(facts: SessionFacts, requests: DataFrame) -> DataFrame:
+    """Whether each distinct request can run, and if not, the first reason."""
     reqs = requests.dropDuplicates(["request_id"])
+    rf = RunFeatures(facts, request_runs(reqs))
     admitted = rf.admitted.select("run_id").distinct().withColumn("_admitted", F.lit(True))
     with_rows = rf.training_rows.select("run_id").distinct().withColumn("_rows", F.lit(True))
-    q_laps = rf.facts.laps.where(F.col("session_type") == "Q").select("series_id", "season", "round").distinct()
+    q_laps = facts.driver_sessions.where("session_type = 'Q'").select("series_id", "season", "round").distinct()
     targets = rf.runs.targets.join(q_laps, ["series_id", "season", "round"], "left_semi").select(
         "run_id", F.lit(True).alias("_target")
     )
@@ -219,8 +214,7 @@ def forecast_request_validation(spark: SparkSession, folder: str, out_dir: str |
     """Check every request and give the first reason it cannot run; the report is written as a table."""
     tables = TimingTables.load(spark, folder)
     requests = read_requests(spark, folder)
-    rf = RunFeatures(SessionFacts(tables), request_runs(requests))
-    report = _validation(rf, requests).transform(checkpointed)
+    report = request_validation(SessionFacts(tables), requests).transform(checkpointed)
     report.write.mode("overwrite").parquet(out_dir or scratch_path(spark, "request-validation"))
     return report
 
@@ -236,8 +230,8 @@ def batch_forecast_requests(spark: SparkSession, folder: str, out_dir: str | Non
     base = out_dir or scratch_path(spark, "batch")
     tables = TimingTables.load(spark, folder)
     requests = read_requests(spark, folder).dropDuplicates(["request_id"])
-    rf_all = RunFeatures(SessionFacts(tables), request_runs(requests))
-    report = _validation(rf_all, requests).transform(checkpointed)
+    facts = SessionFacts(tables)
+    report = request_validation(facts, requests).transform(checkpointed)
     report.write.mode("overwrite").parquet(f"{base}/validation")
     try:
         done = spark.read.parquet(f"{base}/completed").select("request_id")
@@ -248,7 +242,7 @@ def batch_forecast_requests(spark: SparkSession, folder: str, out_dir: str | Non
     todo = requests.join(report.where("valid").select("request_id"), "request_id", "left_semi").join(
         done, "request_id", "left_anti"
     ).transform(checkpointed)
-    rf = RunFeatures(SessionFacts(tables), request_runs(todo))
+    rf = RunFeatures(facts, request_runs(todo))
     params = resolve_params(todo.withColumnRenamed("request_id", "run_id"))
     result = forecast(rf, params)
     scored = result.scored.withColumnRenamed("run_id", "request_id")

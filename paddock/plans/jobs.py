@@ -24,8 +24,8 @@ from paddock.operators import results as result_ops
 from paddock.operators.current import current_calendar, current_results
 from paddock.operators.ranking import spearman as spearman_by, with_average_rank
 from paddock.plans import scans
-from paddock.plans.features import FEATURES, GAPS, RunFeatures, SessionFacts
-from paddock.plans.runs import DEFAULT_HISTORY, DEFAULT_TARGET, per_series_runs
+from paddock.plans.features import FEATURES, GAPS, RunFeatures, SessionFacts, strength_by_target
+from paddock.plans.runs import DEFAULT_HISTORY, DEFAULT_TARGET, per_series_runs, season_runs
 from paddock.session import scratch_path
 from paddock.sources.schemas import SESSION_KEYS, WEEKEND_KEYS
 from paddock.sources.tables import TimingTables
@@ -380,28 +380,9 @@ def constructor_strength_by_target(
     history; the runs are rows, so all targets share the same scans and one
     aggregation.  The row with a null team name holds the fallback.
     """
-    from paddock.plans.runs import ForecastRuns
-
     tables = TimingTables.load(spark, folder)
-    series = tables.calendar.select("series_id").distinct()
-    runs = series.select(
-        "series_id", F.explode(F.sequence(F.lit(first_target), F.lit(last_target))).alias("target_season")
-    ).select(
-        (F.col("series_id") * F.lit(10000) + F.col("target_season")).alias("run_id"), "series_id", "target_season",
-        F.lit(True).alias("use_fp1"), F.lit(True).alias("use_fp2"), F.lit(True).alias("use_fp3"),
-    )
-    hist = runs.select("run_id", F.explode(F.sequence(F.lit(first_season), F.col("target_season") - 1)).alias("season"))
-    no_targets = runs.select(
-        "run_id", "series_id", F.col("target_season").alias("season"), F.lit(None).cast("int").alias("round")
-    ).where(F.lit(False))
-    rf = RunFeatures(SessionFacts(tables), ForecastRuns(runs=runs, history=hist, targets=no_targets))
-    keyed = runs.select("run_id", "target_season")
-    teams = rf.team_strength.join(keyed, "run_id").select("series_id", "target_season", "team_name", "strength")
-    fallback = rf.team_fallback.join(runs.select("run_id", "series_id", "target_season"), "run_id").select(
-        "series_id", "target_season", F.lit(None).cast("string").alias("team_name"),
-        F.col("team_fallback").alias("strength"),
-    )
-    return teams.unionByName(fallback)
+    runs = season_runs(tables.calendar, first_target, last_target, first_season)
+    return strength_by_target(RunFeatures(SessionFacts(tables), runs))
 
 
 # --- analytics over all sessions ---------------------------------------------

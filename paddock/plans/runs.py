@@ -101,3 +101,31 @@ def backtest_runs(calendar: DataFrame, first_season: int, last_season: int, look
         rounds, (F.col("series_id") == F.col("_series")) & (F.col("target_season") == F.col("_season"))
     ).select("run_id", "series_id", F.col("_season").alias("season"), F.col("_round").alias("round"))
     return ForecastRuns(runs=runs, history=hist, targets=targets)
+
+
+def season_runs(calendar: DataFrame, first_target: int = 2019, last_target: int = 2026, first_season: int = 2018) -> ForecastRuns:
+    """One run per (championship, target season) whose history is every season from ``first_season`` on, without targets."""
+    runs = calendar.select("series_id").distinct().select(
+        "series_id", F.explode(F.sequence(F.lit(first_target), F.lit(last_target))).alias("target_season")
+    ).select(
+        (F.col("series_id") * F.lit(10000) + F.col("target_season")).alias("run_id"), "series_id", "target_season",
+        F.lit(True).alias("use_fp1"), F.lit(True).alias("use_fp2"), F.lit(True).alias("use_fp3"),
+    )
+    hist = runs.select("run_id", F.explode(F.sequence(F.lit(first_season), F.col("target_season") - 1)).alias("season"))
+    targets = runs.select(
+        "run_id", "series_id", F.col("target_season").alias("season"), F.lit(None).cast("int").alias("round")
+    ).where(F.lit(False))
+    return ForecastRuns(runs=runs, history=hist, targets=targets)
+
+
+def settings_runs(calendar: DataFrame, settings: DataFrame, season: int) -> ForecastRuns:
+    """One run per row of ``settings``, scoring every round of a season with a model of the seasons before.
+
+    ``settings`` holds run_id, series_id, history_length and use_practice, which
+    switches all three practice sessions.
+    """
+    practice = [F.col("use_practice").alias(f"use_fp{i}") for i in (1, 2, 3)]
+    runs = settings.select("run_id", "series_id", F.lit(season).cast("int").alias("target_season"), *practice)
+    hist = settings.select("run_id", F.explode(F.sequence(season - F.col("history_length"), F.lit(season - 1))).alias("season"))
+    rounds = calendar.where(F.col("season") == season).select("series_id", "season", "round").distinct()
+    return ForecastRuns(runs=runs, history=hist, targets=settings.select("run_id", "series_id").join(rounds, "series_id"))

@@ -7,9 +7,11 @@ which on a cluster must be a shared file system.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -68,3 +70,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Write a table to the checkpoint folder and go on from there, for use with transform."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def ship_package() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Executors then need only NumPy and pandas, not an installed copy of the
+    package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules["paddock"])

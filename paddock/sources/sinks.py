@@ -21,7 +21,8 @@ PREDICTION_SCHEMA = T.StructType([
 METRIC_SCHEMA = T.StructType([T.StructField("mae", T.DoubleType()), T.StructField("spearman", T.DoubleType())])
 
 
-def _write(df: DataFrame, path: str, group_col: str, sort_cols, replace: str) -> None:
+def write_by_group(df: DataFrame, path: str, group_col: str, sort_cols, replace: str = "static") -> None:
+    """One sorted CSV file with a header for each value of the group column."""
     (
         df.repartition(group_col)
         .sortWithinPartitions(group_col, *sort_cols)
@@ -37,12 +38,12 @@ def _write(df: DataFrame, path: str, group_col: str, sort_cols, replace: str) ->
 def write_predictions(scored: DataFrame, path: str, group_col: str = "series_id", replace: str = "static") -> None:
     """Predictions sorted by predicted position (nulls last), ties by driver."""
     rows = scored.select(group_col, *PREDICTION_COLUMNS)
-    _write(rows, path, group_col, [F.asc_nulls_last("predicted_position"), F.asc("driver")], replace)
+    write_by_group(rows, path, group_col, [F.asc_nulls_last("predicted_position"), F.asc("driver")], replace)
 
 
 def write_metrics(metrics: DataFrame, path: str, group_col: str = "series_id", replace: str = "static") -> None:
     """One row per group with columns mae, spearman; an undefined metric is an empty field."""
-    _write(metrics.select(group_col, "mae", "spearman"), path, group_col, [], replace)
+    write_by_group(metrics.select(group_col, "mae", "spearman"), path, group_col, [], replace)
 
 
 def read_predictions(spark: SparkSession, path: str, group_col: str = "series_id") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Boosted trees: hash compatibility, reproducibility, scoring consistency and accuracy."""
+"""Boosted trees: the objective, reproducibility, restarts, stored models and accuracy."""
 
 import numpy as np
 import pytest
@@ -27,12 +27,39 @@ def training_rows(spark):
     )
 
 
-def test_numpy_hash_equals_spark_xxhash64(spark):
-    vals = [(42, 1, -5), (0, 200, 2 ** 62), (-1, 3, 123456789)]
-    df = spark.createDataFrame(vals, "a long, b long, c long")
-    spark_h = [r[0] for r in df.select(F.xxhash64("a", "b", "c")).collect()]
-    cols = list(zip(*vals))
-    assert list(grouped.spark_xxhash64_longs(*[np.array(c) for c in cols])) == spark_h
+def test_sums_follow_the_objective_for_a_single_split(spark):
+    """Six rows, one tree of depth one without sampling: leaf values worked out by hand."""
+    rows = spark.createDataFrame([(1, 1, 2020, i, "A", x, y) for i, (x, y) in enumerate(
+        [(1.0, 1), (2.0, 1), (3.0, 1), (4.0, 7), (5.0, 7), (None, 7)])],
+        "run_id long, series_id long, season int, round int, driver string, f0 double, y int")
+    settings = {**PARAMS, "n_estimators": 1, "max_depth": 1, "subsample": 1.0, "colsample_bytree": 1.0, "reg_alpha": 0.5, "learning_rate": 0.1}
+    model = grouped.fit(rows, params_frame(rows, "xgboost", settings), ["f0"], "y", KEY)
+    nodes = {(r.tree, r.node): r for r in model.nodes.collect()}
+    assert nodes[0, 0].leaf_value == 4 and 3 < nodes[1, 0].threshold <= 4 and nodes[1, 0].missing_left is False
+    # each side has an error sum of 9, shrunk to 8.5, over 3 rows and a penalty of 1
+    assert nodes[1, 1].leaf_value == pytest.approx(-0.1 * 8.5 / 4) and nodes[1, 2].leaf_value == pytest.approx(0.1 * 8.5 / 4)
+
+
+def test_blocks_of_trees_give_the_same_trees_and_a_stopped_run_goes_on(spark, scratch, monkeypatch):
+    train = training_rows(spark)
+    params = params_frame(train, "xgboost", PARAMS)
+    nodes = lambda model: sorted(map(str, model.nodes.collect()))
+    whole = nodes(grouped.fit(train, params, FEATURES, "y", KEY))
+    assert nodes(grouped.fit(train, params, FEATURES, "y", KEY, block_trees=7)) == whole
+
+    def stop(spark, folder, name):
+        if name == "trees-13":
+            raise RuntimeError("stopped")
+        record(spark, folder, name)
+
+    record = grouped.record
+    monkeypatch.setattr(grouped, "record", stop)
+    with pytest.raises(RuntimeError):
+        grouped.fit(train, params, FEATURES, "y", KEY, block_trees=12, state_dir=scratch)
+    again = []
+    monkeypatch.setattr(grouped, "record", lambda *step: (again.append(step[-1]), record(*step)))
+    assert nodes(grouped.fit(train, params, FEATURES, "y", KEY, block_trees=12, state_dir=scratch)) == whole
+    assert again == ["trees-13", "trees-25"]
 
 
 def test_fit_predict_consistent_and_better_than_mean(spark):
@@ -98,3 +125,13 @@ def test_tree_table_is_complete(spark, data_root):
         children = [(series, tree, 2 * node + k) in found for k in (1, 2)]
         assert all(children) if r.leaf_value is None else not any(children)
         assert (r.feature is None) == (r.leaf_value is not None)
+
+
+def test_stored_trees_score_alone(spark, data_root, scratch):
+    from paddock.plans import forecast_jobs
+
+    folder = f"{data_root}/sf0.001"
+    forecast_jobs.tree_nodes(spark, folder, f"{scratch}/model")
+    stored = {(r.series_id, r.driver): r.predicted_position for r in forecast_jobs.stored_predictions(spark, folder, f"{scratch}/model").collect()}
+    fresh = {(r.series_id, r.driver): r.predicted_position for r in forecast_jobs.qualifying_forecast_run(spark, folder, f"{scratch}/run").collect()}
+    assert stored and stored == pytest.approx(fresh, abs=1e-6)

@@ -5,8 +5,11 @@ import math
 import duckdb
 import pytest
 
-from paddock.plans import forecast_jobs, jobs
-from paddock.plans.reference_sql import QUERIES
+from paddock.plans import analysis_jobs, forecast_jobs, jobs, prequalifying
+from paddock.plans.analysis_sql import QUERIES as ANALYSES
+from paddock.plans.reference_sql import QUERIES as BASIC
+
+QUERIES = BASIC | ANALYSES
 
 JOBS = {
     "best_lap": jobs.best_lap, "session_drivers": jobs.session_drivers, "first_team": jobs.first_team,
@@ -22,6 +25,7 @@ JOBS = {
     "pole_sitters_by_team": jobs.pole_sitters_by_team, "average_rank": jobs.average_rank,
     "results_current_classification": jobs.results_current_classification,
     "calendar_current_version": jobs.calendar_current_version, "driver_season_form": jobs.driver_season_form,
+    "team_identity": analysis_jobs.team_identity, "pre_qualifying_features": prequalifying.pre_qualifying_features,
 }
 
 
