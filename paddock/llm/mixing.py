@@ -12,10 +12,12 @@ repeated resharing.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.text import WORD, word_count
+from paddock.session import checkpointed
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Documents of a part, over all sources.
@@ -44,12 +46,31 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_e
     )
 
 
+def _fill(own: pd.DataFrame) -> pd.DataFrame:
+    """How many documents of each size to add to one source, so that no other one would bring it nearer to its target.
+
+    Takes the gap and the sizes at hand with their counts; goes from long to
+    short through those that fit, and may close with one that reaches over.
+    """
+    gap, added = float(own["gap"].iloc[0]), {}
+    for size, count in own.sort_values("size", ascending=False)[["size", "count"]].itertuples(index=False):
+        if size <= gap:
+            added[size] = min(count, int(gap // size))
+            gap -= added[size] * size
+    over = own.loc[(own["size"] > gap) & (own["size"] < 2 * gap) & (own["count"] > own["size"].map(added).fillna(0)), "size"]
+    if len(over):
+        added[over.min()] = added.get(over.min(), 0) + 1
+    return own[["of", "size"]].assign(wanted=own["size"].map(added).fillna(0).astype("int64"))
+
+
 def _with_copies(docs: DataFrame, kept: list[str], weights: tuple[float, ...], max_epochs: float, seed: int) -> DataFrame:
     """How often each row goes into the mix: doc (its kept columns), size, source_size, target, copies.
 
     Rows are dealt by a seeded hash into parts, and the parts of a source follow
     each other. The one more copy goes to the rows at the beginning of that
-    order, up to the row whose middle word is the last within the target.
+    order, as long as they are within the target, and then to those that fill
+    the gap which the next row leaves. The gap is filled from the numbers of
+    rows of each size, so no task sees the rows of a whole source.
     """
     parts = docs.count() // PART_ROWS + 1
     rows = docs.select(
@@ -61,12 +82,27 @@ def _with_copies(docs: DataFrame, kept: list[str], weights: tuple[float, ...], m
     targets = source_targets(sizes, weights, max_epochs).select(F.struct("source").alias("of"), "source_size", "target")
     earlier = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = by_part.select("of", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
-    before = Window.partitionBy("of", "part").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-    middle = F.col("start") + F.coalesce(F.sum("size").over(before), F.lit(0)) + F.col("size") / 2
+    starts = starts.join(targets, "of").transform(checkpointed)  # small, and read twice
+    through = Window.partitionBy("of", "part").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     whole = F.floor(F.try_divide("target", "source_size"))
-    more = (middle <= F.col("target") - whole * F.col("source_size")).cast("long")
-    return rows.join(starts.join(targets, "of"), ["of", "part"]).select(
-        "doc", "size", "source_size", "target", F.when(F.col("size") > 0, whole + more).otherwise(0).alias("copies"))
+    placed = rows.join(starts, ["of", "part"]).withColumn("whole", F.coalesce(whole, F.lit(0))).withColumn(
+        "more", F.col("start") + F.sum("size").over(through) <= F.col("target") - F.col("whole") * F.col("source_size"))
+
+    found = placed.groupBy("of", "part", "more", "size").agg(
+        F.count(F.lit(1)).alias("count"), F.first(F.col("target") - F.col("whole") * F.col("source_size")).alias("room")).transform(checkpointed)
+    gaps = found.groupBy("of").agg((F.first("room") - F.sum(F.when(F.col("more"), F.col("size") * F.col("count")).otherwise(0))).alias("gap"))
+    left = found.where("not more and size > 0")
+    named = F.to_json("of").alias("of")
+    at_hand = left.groupBy("of", "size").agg(F.sum("count").alias("count")).join(gaps, "of").where("size < 2 * gap")
+    wanted = at_hand.select(named, "size", "count", "gap").groupBy("of").applyInPandas(_fill, "of string, size long, wanted long").where("wanted > 0")
+    before = Window.partitionBy("of", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    open_ = left.withColumn("key", F.to_json("of")).join(wanted.withColumnRenamed("of", "key"), ["key", "size"]).select(
+        "of", "part", "size", F.lit(False).alias("more"), (F.col("wanted") - F.coalesce(F.sum("count").over(before), F.lit(0))).alias("open"))
+    own = Window.partitionBy("of", "part", "size", "more").orderBy("draw")
+    fills = F.coalesce(F.row_number().over(own) <= F.col("open"), F.lit(False))
+    return placed.join(open_.where("open > 0"), ["of", "part", "size", "more"], "left").select(
+        "doc", "size", "source_size", "target",
+        F.when(F.col("size") > 0, F.col("whole") + (F.col("more") | fills).cast("long")).otherwise(0).alias("copies"))
 
 
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
@@ -74,8 +110,8 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs:
 
     Documents are taken whole. Each is repeated as often as its source's rate,
     target / source size, has whole repetitions, and a seeded choice of them
-    once more, so that the source's total is at most half a document away from
-    its target. A null or empty text has size 0 and gives nothing; a null source
+    once more, so that no other document would bring the source's total nearer
+    to its target. A null or empty text has size 0 and gives nothing; a null source
     is a source of its own; repeated rows each count.
     """
     return _with_copies(docs, ["doc_id"], weights, max_epochs, seed).select(

@@ -7,7 +7,7 @@ import os
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -176,19 +176,30 @@ def test_mix_reaches_capped_targets(docs, texts, nothing):
         target |= {s: 3 * total[s] for s in over}
         open_ -= over
     target |= {s: left * weights[s] / sum(weights[x] for x in open_) for s in open_}
-    taken = Counter()
+    taken, once_more = Counter(), defaultdict(set)
     for r in rows:
         source = ["a", "b", None, "ß", "c"][r.doc_id % 5]
+        if r.size and r.taken // r.size == target[source] // total[source]:
+            once_more[source].add(r.size)
         assert r.size == size[r.doc_id] and r.source_size == total[source] and r.taken <= 3 * r.size
         assert r.target == pytest.approx(target[source])
         taken[source] += r.taken
-    assert all(abs(taken[s] - target[s]) <= 15 for s in sources)
+    for source in sources:  # no other document would bring the source nearer to its target
+        off = abs(taken[source] - target[source])
+        assert all(abs(taken[source] + size - target[source]) >= off - 1e-6 for size in once_more[source])
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(taken.values())
     assert mixing.mix_plan(nothing).count() == 0
 
 
+def test_sources_come_near_their_targets(spark, data_root):
+    taken = mixing.mixing_plan(spark, f"{data_root}/sf0.01").join(
+        spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "source"), "doc_id")
+    rows = taken.groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+    assert rows and all(abs(r["sum(taken)"] - r["max(target)"]) <= 0.1 * r["max(target)"] for r in rows)
+
+
 def test_mix_takes_whole_texts(spark, docs, nothing):
     rng = random.Random(3)
     rows = [(i if i % 7 else None, f"{i}\n\n{sentence(rng, rng.randint(5, 60))}\tend", "abc"[i % 3] if i % 3 else None) for i in range(1500)]
