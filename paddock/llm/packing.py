@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,44 +30,68 @@ CAPACITY = 2048
 RANK_ROWS = 200_000
 #: White space as the tokenizer's split pattern has it.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PARTS = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+#: Parts of a text between which its tokens never reach: words, signs between them, and white space.
+_PARTS = re.compile(rf"'[^\W_]+| ?[^\W_]+| ?(?:[^{_WHITE}\w]+|_+)+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _CACHED_PARTS = 400_000
-_encoders: dict[str, tuple] = {}
+#: Characters of text whose new words are encoded together.
+_TEXT_CHARS = 1 << 20
+_encoders: dict[int, "_WordTokens"] = {}
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                     ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 
+class _WordTokens:
+    """Token ids of words with their leading space, remembered as little-endian 32-bit integers.
+
+    Words not met again for long are dropped; a lookup moves a word on to the
+    new generation.
+    """
+
+    def __init__(self, model: bytes):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_buffer(model)
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, parts: set[str]) -> None:
+        """Make sure that all parts are known."""
+        if len(self.known) > _CACHED_PARTS:
+            self.known, self.older = {}, self.known
+        missing = parts.difference(self.known)
+        self.known.update((part, self.older[part]) for part in missing.intersection(self.older))
+        new = list(missing.difference(self.older))
+        self.known.update(zip(new, self.encode(new)))
+
+
 def encode_texts(model: bytes, texts: list[str]) -> Iterator[bytes]:
     """Token ids of each text as little-endian 32-bit integers, with a closing id 0.
 
-    The split pattern never joins characters across the start of a word, so the
-    ids of a word with its leading space can be kept and reused. Texts that
-    spell out a special token are encoded whole.
+    The tokenizer never joins characters across the ends of a word, so the ids
+    of a word with its leading space can be kept and reused. Texts that spell
+    out a special token are encoded whole.
     """
-    from tokenizers import Tokenizer
-
     key = zlib.crc32(model)
     if key not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_buffer(model)
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        _encoders[key] = tokenizer, re.compile("|".join(map(re.escape, special)) or r"(?!)"), {}
-    tokenizer, special, known = _encoders[key]
-    pack = lambda e: np.array(e.ids, "<u4").tobytes()
-    end = bytes(4)
-    for text in texts:
-        if special.search(text):
-            yield pack(tokenizer.encode(text, add_special_tokens=False)) + end
-            continue
-        parts = _PARTS.findall(text)
-        new = list({p for p in parts if p not in known})
-        if new:
-            if len(known) > _CACHED_PARTS:
-                known.clear()
-                new = list(set(parts))
-            known.update(zip(new, map(pack, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        yield b"".join(map(known.__getitem__, parts)) + end
+        _encoders[key] = _WordTokens(model)
+    words, end, start = _encoders[key], bytes(4), 0
+    while start < len(texts):
+        stop, size = start, 0
+        while stop < len(texts) and size < _TEXT_CHARS:
+            size += len(texts[stop])
+            stop += 1
+        own = [None if words.special.search(text) else _PARTS.findall(text) for text in texts[start:stop]]
+        words.learn({part for parts in own if parts for part in parts})
+        for text, parts in zip(texts[start:stop], own):
+            yield (words.encode([text])[0] if parts is None else b"".join([words.known[part] for part in parts])) + end
+        start = stop
 
 
 def token_pieces(docs: DataFrame, model: bytes, capacity: int = CAPACITY) -> DataFrame:

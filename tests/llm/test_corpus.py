@@ -134,6 +134,21 @@ def test_packing_keeps_every_token_and_wastes_little(docs, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_remembered_words_give_the_tokenizers_ids():
+    """Made-up texts of signs at which words, contractions and white space meet."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    signs = ["'", "'s", "don't", "_", "²", "é", "e\u0301", "漢", "Ⅷ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u3000", "a", "B", "9", ".", "...", " '", "<|endoftext|>"]
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(20000)]
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, "rb") as file:
+        found = packing.encode_texts(file.read(), texts)
+        for text, ids in zip(texts, found):
+            assert ids == np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4").tobytes(), text
+
+
 def test_recipes_use_every_length_once():
     counts = np.bincount(np.random.default_rng(0).integers(1, 100, 500), minlength=101)
     used = Counter()
