@@ -41,7 +41,8 @@ def with_driver_form(rows: DataFrame, classified: DataFrame) -> DataFrame:
 
     A driver without earlier results gets the mean of the other drivers' means
     as they stood then. That mean moves only when a driver is classified, so it
-    is the running sum of those moves over the rounds.
+    is the running sum of those moves over the rounds, rounded to drop the
+    errors that such a sum gathers.
     """
     own = classified.select(*WEEKEND_KEYS, "driver", "qual_position")
     by_driver = Window.partitionBy("series_id", "driver").orderBy("season", "round")
@@ -53,7 +54,7 @@ def with_driver_form(rows: DataFrame, classified: DataFrame) -> DataFrame:
     moves = moves.groupBy(*WEEKEND_KEYS).agg(F.sum("_move").alias("_move"), F.count_if("_new").alias("_new"))
     by_round = Window.partitionBy("series_id").orderBy("season", "round").rowsBetween(*_EARLIER)
     others = rows.select(*WEEKEND_KEYS).distinct().join(moves, WEEKEND_KEYS, "full").select(
-        *WEEKEND_KEYS, F.try_divide(F.sum("_move").over(by_round), F.sum("_new").over(by_round)).alias("_others"))
+        *WEEKEND_KEYS, F.round(F.try_divide(F.sum("_move").over(by_round), F.sum("_new").over(by_round)), 12).alias("_others"))
     return formed.where("_asked").join(others, WEEKEND_KEYS).withColumn(
         "driver_avg_qual_pos", F.coalesce("_own", "_others")).drop("_asked", "_own", "_others")
 
