@@ -3,13 +3,12 @@
 * ``ingest_laps`` / ``ingest_results`` read raw files with the declared
   schema, send invalid rows to a quarantine with the first failing rule, and
   append only rows not already in the clean table, so a rerun adds nothing.
-* ``merge_latest`` upserts lap rows into a current-laps table keyed by lap_id;
-  a row only replaces one with an older ``received_at``, so batches may come
-  in any split and any order.  Each merge writes a new snapshot folder and the
-  reader takes the newest complete one.
+* ``lap_corrections_merge`` upserts lap rows into a current-laps table keyed by
+  lap_id; a row only replaces one with an older ``received_at``, so batches may
+  come in any split and any order.
 * ``land_sessions`` appends the rows of sessions not landed before; a session's
-  rows are those received on the first day that brought any of them, and the
-  landed session keys are recorded in their own table.
+  rows are those received on the first day that brought any of them. Rows and
+  session keys count once their batch is recorded as finished.
 """
 
 from __future__ import annotations
@@ -17,31 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.current import latest_per_key
 from paddock.session import checkpointed, scratch_path
-from paddock.sources.schemas import SESSION_KEYS
+from paddock.sources.commits import add_rows, finished_rows, new_step, record
+from paddock.sources.keyed_table import merge_latest, path_exists
+from paddock.sources.schemas import LAP_TIMING, SESSION_KEYS
 from paddock.sources.tables import read_table
 
 LAP_SESSION_TYPES = ["FP1", "FP2", "FP3", "SQ", "Q"]
 RESULT_SESSION_TYPES = ["Q", "SQ"]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
-
-
 def lap_rule() -> F.Column:
     """Name of the first validity rule a lap row breaks, or null when valid."""
     times = ["lap_time_us", "sector1_us", "sector2_us", "sector3_us"]
@@ -69,9 +53,9 @@ def _ingest(spark, raw: DataFrame, rule: F.Column, key: list[str], out_dir: str,
     clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
     valid = distinct.where(F.col("_rule").isNull()).drop("_rule")
     invalid = distinct.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule")
-    if _path_exists(spark, clean_path):
+    if path_exists(spark, clean_path):
         valid = valid.join(spark.read.parquet(clean_path).select(*key), key, "left_anti")
-    if _path_exists(spark, quarantine_path):
+    if path_exists(spark, quarantine_path):
         invalid = invalid.join(spark.read.parquet(quarantine_path).select(*key), key, "left_anti")
     valid = valid.transform(checkpointed)
     invalid = invalid.transform(checkpointed)
@@ -111,32 +95,6 @@ def results_feed_ingest(spark: SparkSession, folder: str, out_dir: str | None =
 # --- keyed merge ------------------------------------------------------------------
 
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest complete snapshot of a merged table, or None before the first merge."""
-    snaps = [d for d in _list_dirs(spark, table_path) if d.startswith("snapshot=")]
-    complete = [d for d in snaps if _path_exists(spark, f"{table_path}/{d}/_SUCCESS")]
-    if not complete:
-        return None
-    latest = max(complete, key=lambda d: int(d.split("=", 1)[1]))
-    return spark.read.parquet(f"{table_path}/{latest}")
-
-
-def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, key: list[str], version_col: str) -> DataFrame:
-    """Upsert a batch into a table keyed by ``key``, keeping per key the greatest version.
-
-    The merge is a union of the current snapshot and the batch followed by a
-    latest-per-key window (one shuffle by key); the result goes to a new
-    snapshot folder, so readers never see a half-written table.
-    """
-    current = read_current(spark, table_path)
-    rows = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    merged = latest_per_key(rows, key, version_col)
-    snaps = [int(d.split("=", 1)[1]) for d in _list_dirs(spark, table_path) if d.startswith("snapshot=")]
-    target = f"{table_path}/snapshot={max(snaps, default=0) + 1:09d}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
 def lap_corrections_merge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merge the whole lap feed into a current-laps table, newest batch first.
 
@@ -157,27 +115,31 @@ LANDING_COLUMNS = ["lap_id", "series_id", "season", "round", "session_type", "dr
                    "lap_number", "lap_time_us", "is_deleted", "lap_start_ts", "received_at"]
 
 
+def _schema(columns: list[str]) -> str:
+    return ", ".join(f"{c} {LAP_TIMING[c].dataType.simpleString()}" for c in columns)
+
+
+def landed_laps(spark: SparkSession, table_path: str) -> DataFrame:
+    """All landed lap rows."""
+    return finished_rows(spark, table_path, "rows", _schema(LANDING_COLUMNS)).select(*LANDING_COLUMNS)
+
+
 def land_sessions(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Append the rows of sessions not landed before; landed sessions are never refetched.
 
     Within a batch, a new session keeps only the distinct rows received on its
     first UTC day, so landing day by day or many days at once gives the same
-    table.  The session keys are appended after the rows; a stop between the
-    two writes is repaired on restart because rows already present are skipped.
+    table.  A batch that was stopped before its record is as if it never came:
+    what it wrote is not read, and its sessions land with the next batch.
     """
-    rows_path, keys_path = f"{table_path}/rows", f"{table_path}/sessions"
-    day = F.to_date("received_at")
-    batch = batch.select(*LANDING_COLUMNS).dropDuplicates(["lap_id", "received_at"]).withColumn("_day", day)
-    if _path_exists(spark, keys_path):
-        batch = batch.join(spark.read.parquet(keys_path), SESSION_KEYS, "left_anti")
-    if _path_exists(spark, rows_path):
-        landed = spark.read.parquet(rows_path).select(*SESSION_KEYS).distinct()
-        batch = batch.join(landed, SESSION_KEYS, "left_anti")
-    first_day = batch.groupBy(*SESSION_KEYS).agg(F.min("_day").alias("_first"))
-    new_rows = batch.join(first_day, SESSION_KEYS).where(F.col("_day") == F.col("_first")).drop("_day", "_first")
-    new_rows = new_rows.transform(checkpointed)
-    new_rows.write.mode("append").partitionBy("season").parquet(rows_path)
-    new_rows.select(*SESSION_KEYS).distinct().write.mode("append").parquet(keys_path)
+    batch = batch.select(*LANDING_COLUMNS).dropDuplicates(["lap_id", "received_at"])
+    landed = finished_rows(spark, table_path, "sessions", _schema(SESSION_KEYS))
+    batch = batch.join(landed, SESSION_KEYS, "left_anti").withColumn("_day", F.to_date("received_at"))
+    first_day = batch.groupBy(*SESSION_KEYS).agg(F.min("_day").alias("_day"))
+    step = new_step()
+    add_rows(batch.join(first_day, [*SESSION_KEYS, "_day"], "left_semi").drop("_day"), table_path, "rows", step, "season")
+    add_rows(first_day.drop("_day"), table_path, "sessions", step)
+    record(spark, table_path, step)
 
 
 def incremental_session_landing(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -190,5 +152,5 @@ def incremental_session_landing(spark: SparkSession, folder: str, out_dir: str |
     land_sessions(spark, first, table)
     land_sessions(spark, laps, table)
     land_sessions(spark, first, table)
-    return spark.read.parquet(f"{table}/rows").select(*LANDING_COLUMNS)
+    return landed_laps(spark, table)
 

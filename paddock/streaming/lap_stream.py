@@ -4,26 +4,25 @@ The feed is read as a file stream with the declared schema, oldest file
 first.  No watermark is set: corrections and late laps may arrive at any
 delay and must never be dropped.
 
-* ``stream_current_laps`` keeps the current-laps table: every micro-batch is
-  reduced to its latest row per lap_id and written under its batch id
-  (overwritten on replay), and readers take the latest row per lap_id over
-  all batches.  Progress is checkpointed, so a restart resumes without loss,
-  and a replayed batch rewrites the same rows.
+* ``stream_current_laps`` upserts every micro-batch into the current-laps
+  table, which has one row per lap_id.  Progress is checkpointed, so a restart
+  resumes without loss, and merging a replayed batch again changes nothing.
 * ``stream_late_laps`` is a stateful streaming aggregation per session with
   checkpointed state; each trigger rewrites the full result table.
-* ``live_session_leaderboard`` derives the board from the streamed
-  current laps, so a correction that deletes or restores a lap changes it.
+* ``live_session_leaderboard`` keeps the timing board in streaming state, so a
+  correction that deletes or restores a lap changes it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paddock.operators.current import latest_per_key
-from paddock.operators.ranking import with_min_rank
 from paddock.session import scratch_path
+from paddock.sources.keyed_table import merge_latest, read_keyed
 from paddock.sources.schemas import LAP_TIMING, SESSION_KEYS
+from paddock.streaming.live_board import read_board, state_session, stream_board
 
 STREAM_COLUMNS = ["lap_id", "series_id", "season", "round", "session_type", "driver", "team", "lap_number",
                   "lap_time_us", "is_deleted", "lap_start_ts", "received_at"]
@@ -51,15 +50,16 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_current_laps(spark: SparkSession, source: str, table_path: str, checkpoint: str) -> None:
-    """Run the stream until the available files are consumed, maintaining the current-laps log."""
+def stream_current_laps(
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, files_per_trigger: int = 1
+) -> None:
+    """Run the stream until the available files are consumed, maintaining the current-laps table."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch.select(*STREAM_COLUMNS), ["lap_id"], "received_at")
-        latest.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:012d}")
+        merge_latest(batch.sparkSession, batch.select(*STREAM_COLUMNS), table_path, ["lap_id"], "received_at")
 
     query = (
-        read_lap_stream(spark, source)
+        read_lap_stream(spark, source, files_per_trigger)
         .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -68,35 +68,26 @@ def stream_current_laps(spark: SparkSession, source: str, table_path: str, check
     query.awaitTermination()
 
 
-def read_current_laps(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current laps from the streamed log: the latest row per lap_id across all batches."""
-    log = spark.read.schema(
-        ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LAP_TIMING.fields if f.name in STREAM_COLUMNS)
-    ).parquet(f"{table_path}/batch=*")
-    return latest_per_key(log.select(*STREAM_COLUMNS), ["lap_id"], "received_at")
-
-
-def lap_stream_landing(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def lap_stream_landing(
+    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int = 1
+) -> DataFrame:
     """Stream the folder's lap feed into the current-laps table and return it."""
     base = out_dir or scratch_path(spark, "lap-stream")
-    stream_current_laps(spark, f"{folder}/lap_timing.parquet", f"{base}/current", f"{base}/_checkpoint")
-    return read_current_laps(spark, f"{base}/current")
-
+    stream_current_laps(spark, f"{folder}/lap_timing.parquet", f"{base}/current", f"{base}/_checkpoint", files_per_trigger)
+    return read_keyed(spark, f"{base}/current", StructType([LAP_TIMING[c] for c in STREAM_COLUMNS]))
 
-def board(cur_laps: DataFrame) -> DataFrame:
-    """Timing board per session: laps, best valid lap and position (ties share a position)."""
-    per_driver = cur_laps.where(F.col("driver").isNotNull()).groupBy(*SESSION_KEYS, "driver").agg(
-        F.count(F.lit(1)).alias("laps"),
-        F.min(F.when(~F.col("is_deleted"), F.col("lap_time_us"))).alias("best_lap_us"),
-    )
-    return with_min_rank(per_driver, SESSION_KEYS, "best_lap_us", "position").select(
-        *SESSION_KEYS, "driver", "laps", "best_lap_us", "position"
-    )
 
+def live_session_leaderboard(
+    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int = 1
+) -> DataFrame:
+    """The timing board after streaming all available files of the lap feed.
 
-def live_session_leaderboard(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The final timing board after streaming the whole lap feed."""
-    return board(lap_stream_landing(spark, folder, out_dir))
+    Run again with the same ``out_dir``, it goes on from its state with the files that are new.
+    """
+    base = out_dir or scratch_path(spark, "live-board")
+    laps = read_lap_stream(state_session(spark), f"{folder}/lap_timing.parquet", files_per_trigger)
+    stream_board(laps, f"{base}/board", f"{base}/_checkpoint")
+    return read_board(spark, f"{base}/board")
 
 
 def stream_late_laps(spark: SparkSession, source: str, table_path: str, checkpoint: str,

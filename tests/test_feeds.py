@@ -1,9 +1,14 @@
 """Ingest, merge, landing and streaming jobs: idempotence and agreement with batch results."""
 
+import json
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.current import current_laps
-from paddock.sources import ingest
+from paddock.sources import ingest, keyed_table
+from paddock.sources.schemas import LAP_TIMING
 from paddock.sources.tables import read_table
 from paddock.streaming import lap_stream
 
@@ -34,7 +39,7 @@ def test_landing_replay_is_idempotent(spark, data_root, scratch):
     first = _sorted(ingest.incremental_session_landing(spark, folder, scratch))
     laps = read_table(spark, f"{folder}/lap_timing.parquet", "lap_timing")
     ingest.land_sessions(spark, laps, scratch)
-    again = _sorted(spark.read.parquet(f"{scratch}/rows").select(*ingest.LANDING_COLUMNS))
+    again = _sorted(ingest.landed_laps(spark, scratch))
     assert first == again
 
 
@@ -47,3 +52,93 @@ def test_stream_landing_equals_batch_current_laps(spark, data_root, scratch):
     assert _sorted(streamed) == _sorted(expected)
     late = lap_stream.late_lap_report(spark, folder, f"{scratch}-late")
     assert late.where(F.col("late_rows") > F.col("total_rows")).count() == 0
+
+
+def test_landing_ignores_what_a_stopped_batch_wrote(spark, data_root, scratch, monkeypatch):
+    laps = read_table(spark, f"{data_root}/sf0.001/lap_timing.parquet", "lap_timing")
+    ingest.land_sessions(spark, laps.where("season < 2024"), scratch)
+    before = _sorted(ingest.landed_laps(spark, scratch))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ingest, "record", stop)
+        ingest.land_sessions(spark, laps, scratch)
+    assert before and _sorted(ingest.landed_laps(spark, scratch)) == before
+    ingest.land_sessions(spark, laps, scratch)
+    ingest.land_sessions(spark, laps, f"{scratch}-whole")
+    assert _sorted(ingest.landed_laps(spark, scratch)) == _sorted(ingest.landed_laps(spark, f"{scratch}-whole"))
+
+
+def _files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in Path(folder).rglob("*.parquet")}
+
+
+def test_small_merge_rewrites_only_its_own_folders(spark, scratch):
+    merge = lambda rows: keyed_table.merge_latest(
+        spark, spark.createDataFrame(rows, "id long, version int, value string"), scratch, ["id"], "version", buckets=16)
+    assert merge([]).count() == 0
+    merge([(i, 1, "a") for i in range(200)])
+    before = _files(f"{scratch}/rows")
+    table = merge([(7, 2, None), (8, 0, "old")])
+    assert sorted(table.collect()) == [(i, 2, None) if i == 7 else (i, 1, "a") for i in range(200)]
+    after = _files(f"{scratch}/rows")
+    assert len(before.items() - after.items()) == len({f.split("key_bucket=")[1].split("/")[0] for f in after.keys() - before})
+    assert 1 <= len(before.items() - after.items()) <= 2
+    assert spark.read.parquet(f"{scratch}/rows").count() == 200
+
+
+def test_merge_stopped_while_it_replaces_folders_loses_nothing(spark, scratch, monkeypatch):
+    rows = lambda version: spark.createDataFrame([(i, version) for i in range(50)], "id long, version int")
+    schema = rows(1).schema
+    keyed_table.merge_latest(spark, rows(1), scratch, ["id"], "version", buckets=4)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(keyed_table, "_replace_folders", stop)
+        keyed_table.merge_latest(spark, rows(2), scratch, ["id"], "version", buckets=4)
+    # As if the stop came after one old folder was deleted and before its new one was in place.
+    next(Path(f"{scratch}/rows").glob("key_bucket=*")).rename(f"{scratch}/gone")
+    expected = [(i, 2) for i in range(50)]
+    assert sorted(keyed_table.read_keyed(spark, scratch, schema).collect()) == expected
+    again = keyed_table.merge_latest(spark, rows(1).limit(1), scratch, ["id"], "version", buckets=4)
+    assert sorted(again.collect()) == expected
+    assert sorted(spark.read.parquet(f"{scratch}/rows").select("id", "version").collect()) == expected
+
+
+LAP = {"series_id": 1, "season": 2025, "round": 1, "session_type": "Q", "car_number": 1, "lap_number": 1, "is_deleted": False,
+       "lap_start_ts": "2025-03-01T10:00:00Z"}
+
+
+def test_board_takes_back_corrected_laps_after_a_restart(spark, scratch):
+    """Made-up laps: a best lap is deleted, one is given to another driver, and an old version comes late."""
+    feed = f"{scratch}/lap_timing.parquet"
+
+    def send(name, *laps):
+        Path(f"{scratch}/{name}").write_text("\n".join(json.dumps(LAP | dict(
+            zip(["lap_id", "received_at", "driver", "lap_time_us", "is_deleted"], lap))) for lap in laps))
+        rows = spark.read.schema(LAP_TIMING).json(f"{scratch}/{name}")
+        rows.coalesce(1).write.mode("append").parquet(feed)
+
+    at = "2025-03-01T1{}:00:00Z".format
+    board = lambda: {r.driver: (r.laps, r.best_lap_us, r.position)
+                     for r in lap_stream.live_session_leaderboard(spark, scratch, f"{scratch}/out").collect()}
+    send("a", (1, at(1), "AAA", 80, False), (2, at(1), "AAA", 90, False), (3, at(1), "BBB", 85, False),
+         (4, at(1), "CCC", None, False), (5, at(1), None, 70, False), (6, at(1), "DDD", 85, False))
+    assert board() == {"AAA": (2, 80, 1), "BBB": (1, 85, 2), "DDD": (1, 85, 2), "CCC": (1, None, None)}
+    send("b", (1, at(3), "AAA", 80, True), (6, at(3), "CCC", 85, False))
+    assert board() == {"AAA": (2, 90, 3), "BBB": (1, 85, 1), "CCC": (2, 85, 1)}
+    send("c", (1, at(2), "AAA", 60, False))
+    assert board()["AAA"] == (2, 90, 3)
+
+
+def test_board_equals_batch_result(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    streamed = lap_stream.live_session_leaderboard(spark, folder, scratch)
+    laps = current_laps(read_table(spark, f"{folder}/lap_timing.parquet", "lap_timing")).where("driver is not null")
+    expected = laps.groupBy("series_id", "season", "round", "session_type", "driver").agg(
+        F.count("*").alias("laps"), F.min(F.when(~F.col("is_deleted"), F.col("lap_time_us"))).alias("best"))
+    assert _sorted(streamed.drop("position")) == _sorted(expected)
