@@ -16,8 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
@@ -33,31 +32,25 @@ _KEYS = "series_id long, season int, round int, session_type string, driver stri
 VERSION = f"received_us long, {_KEYS}, time_us long"
 CHANGE = f"{_KEYS}, time_us long, added int"
 LINE = f"{_KEYS}, laps long, best_lap_us long"
+Change, Line = Row(*DRIVER, "time_us", "added"), Row(*DRIVER, "laps", "best_lap_us")
 PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _plain(value):
-    """A value as Python's own type, with None for every missing one."""
-    return None if pd.isna(value) else value.item() if hasattr(value, "item") else value
-
-
 class LapVersions(StatefulProcessor):
     """Latest version of each lap; emits what a newer version takes away and adds."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.version = handle.getValueState("version", VERSION)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         old = self.version.get()
-        newest = old = tuple(old) if old is not None else None
-        for part in rows:
-            for row in part[["received_us", *DRIVER, "time_us"]].itertuples(index=False):
-                if newest is None or row.received_us > newest[0]:
-                    newest = tuple(_plain(v) for v in row)
-        if newest is not old:
-            self.version.update(newest)
-            changes = [(*version[1:], added) for version, added in ((old, -1), (newest, 1)) if version is not None]
-            yield pd.DataFrame(changes, columns=[*DRIVER, "time_us", "added"]).astype({"time_us": "Int64"})
+        newest = max(rows, key=lambda row: row.received_us)
+        if old is None or newest.received_us > old[0]:
+            new = tuple(newest[1:])
+            self.version.update(new)
+            if old is not None:
+                yield Change(*old[1:], -1)
+            yield Change(*new[1:], 1)
 
     def close(self) -> None:
         pass
@@ -69,18 +62,16 @@ class DriverTimes(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.laps = handle.getValueState("laps", "laps long, times array<long>")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         laps, times = self.laps.get() or (0, [])
         times = Counter(times)
-        for part in rows:
-            laps += int(part["added"].sum())
-            for time, added in zip(part["time_us"], part["added"]):
-                if not pd.isna(time):
-                    times[int(time)] += int(added)
+        for row in rows:
+            laps += row.added
+            if row.time_us is not None:
+                times[row.time_us] += row.added
         left = sorted(times.elements())
         self.laps.update((laps, left))
-        line = pd.DataFrame([(*key, laps, left[0] if left else None)], columns=[*DRIVER, "laps", "best_lap_us"])
-        yield line.astype({"best_lap_us": "Int64"})
+        yield Line(*key, laps, left[0] if left else None)
 
     def close(self) -> None:
         pass
@@ -92,9 +83,9 @@ def board_lines(laps: DataFrame) -> DataFrame:
     versions = laps.select(
         "lap_id", F.unix_micros("received_at").alias("received_us"), *DRIVER,
         F.when(~F.col("is_deleted"), F.col("lap_time_us")).alias("time_us"))
-    changes = versions.groupBy("lap_id").transformWithStateInPandas(LapVersions(), CHANGE, "Append", "None")
+    changes = versions.groupBy("lap_id").transformWithState(LapVersions(), CHANGE, "Append", "None")
     named = changes.where("driver is not null")
-    return named.groupBy(*DRIVER).transformWithStateInPandas(DriverTimes(), LINE, "Append", "None")
+    return named.groupBy(*DRIVER).transformWithState(DriverTimes(), LINE, "Append", "None")
 
 
 def stream_board(laps: DataFrame, table_path: str, checkpoint: str) -> None:
