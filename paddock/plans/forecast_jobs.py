@@ -7,7 +7,6 @@ directory unless ``out_dir`` is given.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,8 @@ from paddock.plans.jobs import load_context, stand_in_predictions
 from paddock.plans.runs import backtest_runs, request_runs
 from paddock.plans.scans import report_failures
 from paddock.session import checkpointed, scratch_path
-from paddock.sources.sinks import read_metrics, read_predictions, write_metrics, write_predictions
+from paddock.sources.commits import add_rows, finished_rows, new_step, record
+from paddock.sources.sinks import read_metrics, read_predictions, write_metrics, write_predictions, write_request_files
 from paddock.sources.tables import TimingTables, read_requests
 
 # Settings of the plain boosted-tree fit (no regularisation terms).
@@ -219,47 +219,45 @@ def forecast_request_validation(spark: SparkSession, folder: str, out_dir: str |
     return report
 
 
-def batch_forecast_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Run every valid request with its own settings in one training job.
+#: Requests that are forecast together; a stopped batch goes on after its last finished block.
+BLOCK_REQUESTS = 1000
+REQUEST_ROWS = "request_id long, driver string, predicted_position double, actual_position int"
 
-    Outputs go under ``out_dir``: per-request predictions and metrics CSVs
-    (``request_id=<id>`` folders, listed with their output prefix in
-    ``manifest``), the validation report, and ``completed`` - the ids already
-    written, which a rerun skips so a stopped batch resumes where it left off.
+
+def batch_forecast_requests(
+    spark: SparkSession, folder: str, out_dir: str | None = None, block_requests: int = BLOCK_REQUESTS
+) -> DataFrame:
+    """Run every valid request with its own settings; a block of requests is one training job.
+
+    Each request gets ``predictions.csv`` and ``metrics.csv`` under its
+    ``output_prefix`` within ``out_dir``, or in a folder of its own id there
+    where several requests name the same prefix. ``validation`` says which
+    requests cannot run and why. A block is recorded once all its files are
+    written, and a rerun with the same ``out_dir`` skips the requests of recorded blocks.
     """
     base = out_dir or scratch_path(spark, "batch")
-    tables = TimingTables.load(spark, folder)
     requests = read_requests(spark, folder).dropDuplicates(["request_id"])
-    facts = SessionFacts(tables)
+    facts = SessionFacts(TimingTables.load(spark, folder))
     report = request_validation(facts, requests).transform(checkpointed)
     report.write.mode("overwrite").parquet(f"{base}/validation")
-    try:
-        done = spark.read.parquet(f"{base}/completed").select("request_id")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        done = spark.createDataFrame([], "request_id long")
-    todo = requests.join(report.where("valid").select("request_id"), "request_id", "left_semi").join(
-        done, "request_id", "left_anti"
-    ).transform(checkpointed)
-    rf = RunFeatures(facts, request_runs(todo))
-    params = resolve_params(todo.withColumnRenamed("request_id", "run_id"))
-    result = forecast(rf, params)
-    scored = result.scored.withColumnRenamed("run_id", "request_id")
-    metrics = result.metrics.withColumnRenamed("run_id", "request_id")
-    wanted = todo.select("request_id", "metrics")
-    kept = metrics.join(wanted, "request_id").select(
-        "request_id",
-        F.when(F.array_contains("metrics", "mae"), F.col("mae")).alias("mae"),
-        F.when(F.array_contains("metrics", "spearman"), F.col("spearman")).alias("spearman"),
-    )
-    write_predictions(scored, f"{base}/predictions", "request_id", replace="dynamic")
-    write_metrics(kept, f"{base}/metrics", "request_id", replace="dynamic")
-    todo.select("request_id", "output_prefix").write.mode("append").parquet(f"{base}/manifest")
-    todo.select("request_id").write.mode("append").parquet(f"{base}/completed")
-    finished = spark.read.parquet(f"{base}/completed").select("request_id").distinct()
-    out = read_predictions(spark, f"{base}/predictions", "request_id").join(finished, "request_id", "left_semi")
-    return out.select("request_id", "driver", "predicted_position", "actual_position")
+    taken = requests.groupBy("output_prefix").agg((F.count("*") > 1).alias("_shared"))
+    own = F.concat("output_prefix", F.lit("/request_id="), "request_id")
+    valid = requests.join(report.where("valid").select("request_id"), "request_id", "left_semi").join(taken, "output_prefix")
+    todo = valid.withColumn("output_prefix", F.when(F.col("_shared"), own).otherwise(F.col("output_prefix"))).drop("_shared").join(
+        finished_rows(spark, base, "requests", "request_id long"), "request_id", "left_anti").transform(checkpointed)
+    blocks = -(-todo.count() // block_requests)
+    for block in range(blocks):
+        part = todo.where(F.pmod(F.xxhash64("request_id"), F.lit(blocks)) == block)
+        if part.isEmpty():
+            continue
+        result = forecast(RunFeatures(facts, request_runs(part)), resolve_params(part.withColumnRenamed("request_id", "run_id")))
+        scored = result.scored.withColumnRenamed("run_id", "request_id")
+        write_request_files(scored, result.metrics.withColumnRenamed("run_id", "request_id"), part, base)
+        step = new_step()
+        add_rows(scored.select("request_id", "driver", "predicted_position", "actual_position"), base, "rows", step)
+        add_rows(part.select("request_id"), base, "requests", step)
+        record(spark, base, step)
+    return finished_rows(spark, base, "rows", REQUEST_ROWS)
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str, first_season: int = 2021, last_season: int = 2025,

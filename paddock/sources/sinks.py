@@ -8,10 +8,16 @@ so each group's file is written by one task, sorted as it must appear.
 
 from __future__ import annotations
 
+import posixpath
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.session import ship_package
+
 PREDICTION_COLUMNS = ["driver", "predicted_position", "actual_position"]
 PREDICTION_SCHEMA = T.StructType([
     T.StructField("driver", T.StringType()),
@@ -68,3 +74,38 @@ def read_metrics(spark: SparkSession, path: str, group_col: str = "series_id") -
     df = spark.read.schema(METRIC_SCHEMA).option("header", True).csv(path).withColumn("_file", F.input_file_name())
     group = F.regexp_extract("_file", rf"{group_col}=(-?\d+)", 1).cast("long")
     return df.select(group.alias(group_col), "mae", "spearman")
+
+
+def _write_file(base: str, prefix: str, name: str, rows: pd.DataFrame) -> None:
+    """Write a CSV file under a prefix, which cannot lead out of the base folder."""
+    system, root = fs.FileSystem.from_uri(base)
+    folder = root.rstrip("/") + posixpath.normpath(f"/{prefix.lstrip('/')}")
+    system.create_dir(folder, recursive=True)
+    with system.open_output_stream(f"{folder}/{name}") as out:
+        out.write(rows.to_csv(index=False).encode())
+
+
+def write_request_files(scored: DataFrame, metrics: DataFrame, requests: DataFrame, base: str) -> None:
+    """predictions.csv and metrics.csv of every request, under its output_prefix within the base folder.
+
+    Requests name their files themselves, so the tasks write them, one request
+    at a time. A repeated task writes the same files again. Metrics that a
+    request does not ask for are empty fields.
+    """
+    # One slash after the scheme, as Hadoop writes local paths, is not a URI that Arrow reads.
+    base = base.replace("file:/", "file:///", 1) if base.startswith("file:/") and not base.startswith("file://") else base
+    wanted = requests.select(
+        "request_id", "output_prefix", *[F.array_contains("metrics", m).alias(f"wants_{m}") for m in METRIC_SCHEMA.names])
+
+    def write(rows: pd.DataFrame) -> pd.DataFrame:
+        first = rows.iloc[0]
+        lines = rows.sort_values(["predicted_position", "driver"], na_position="last")[PREDICTION_COLUMNS]
+        _write_file(base, first.output_prefix, "predictions.csv", lines.astype({"actual_position": "Int64"}))
+        values = {m: [first[m] if first[f"wants_{m}"] else None] for m in METRIC_SCHEMA.names}
+        _write_file(base, first.output_prefix, "metrics.csv", pd.DataFrame(values))
+        return pd.DataFrame({"request_id": [first.request_id]})
+
+    ship_package()
+    lines = scored.select("request_id", *PREDICTION_COLUMNS).join(wanted, "request_id").join(
+        metrics.select("request_id", *METRIC_SCHEMA.names), "request_id", "left")
+    lines.groupBy("request_id").applyInPandas(write, "request_id long").write.format("noop").mode("overwrite").save()
