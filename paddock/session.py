@@ -66,6 +66,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/paddock-scratch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write a table to a fresh scratch folder; the table read back and its folder, for ``discard``."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run and that nothing reads any more."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write a table to the checkpoint folder and go on from there, for use with transform."""
     checkpoint_dir(df.sparkSession)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.current import latest_per_key
+from paddock.session import discard
 from paddock.sources.commits import read_or_empty
 
 BUCKET = "key_bucket"
@@ -67,6 +68,5 @@ def merge_latest(
         merged = latest_per_key(rows, [BUCKET, *key], version_col)
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{table_path}/merging")
         _replace_folders(spark, table_path, schema)
-        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/merging")
-        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+        discard(spark, f"{table_path}/merging")
     return read_keyed(spark, table_path, batch.drop(BUCKET).schema)
