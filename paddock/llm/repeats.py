@@ -11,7 +11,7 @@ around it form a run, and of each run only its size class (one or more) and its
 two ends are kept as samples. However many copies a passage has, they are one
 run, combined before the shuffle.
 
-The index is built from coarse to fine. At first a cell is 256 neighbouring
+The index is built from coarse to fine. At first a cell is up to 256 neighbouring
 window starts around an anchor, a position whose following bytes have the
 smallest hash nearby; equal windows have equal anchors. All windows of a cell
 share its core bytes, and a cell's hull is all bytes of its windows.
@@ -32,15 +32,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.text import CODES, arrow_rows, mix, powers, prefix_hashes, span_hashes, text_chunks
-from paddock.session import scratch_path
+from paddock.session import discard, kept
 
 MATCH_BYTES = 400
-#: Window starts in a cell at each level; each is a power of two.
-WIDTHS = (256, 32, 4, 1)
 CELLS = pa.schema([("core", pa.int64()), ("hull", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64())])
 CELL_COLUMNS = "core long, hull long, doc_id long, start long"
 
 
+def cell_widths(length: int) -> tuple[int, ...]:
+    """Window starts in a cell at each level: powers of two, at first two thirds of the length at most."""
+    first = 1 << (2 * length // 3).bit_length() - 1
+    return (first, *(w for w in (32, 4, 1) if w < first))
+
+
 def _sliding(best, values: np.ndarray, width: int) -> np.ndarray:
     """best (minimum or maximum) of every `width` neighbouring values; width is a power of two."""
     step = 1
@@ -52,7 +56,7 @@ def _sliding(best, values: np.ndarray, width: int) -> np.ndarray:
 
 def anchors(data: np.ndarray, prefix: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
     """Positions whose next bytes hash lowest in some window of `length` bytes; equal windows choose alike."""
-    width = WIDTHS[0]
+    width = cell_widths(length)[0]
     gram = length - width + 1
     if len(data) < length:
         return np.empty(0, np.int64)
@@ -77,14 +81,16 @@ def _cells(prefix: np.ndarray, low: np.ndarray, high: np.ndarray, start: np.ndar
 
 
 def _first_cells(length: int):
+    width = cell_widths(length)[0]
+
     def run(batches):
         for batch in batches:
             for rows, data, bounds in text_chunks(batch):
                 prefix = prefix_hashes(CODES[data])
                 at = anchors(data, prefix, bounds, length)
                 row = np.searchsorted(bounds, at, "right") - 1
-                low, start = bounds[row], at - WIDTHS[0] + 1
-                there, core, hull = _cells(prefix, low, bounds[row + 1], start, WIDTHS[0], length)
+                low, start = bounds[row], at - width + 1
+                there, core, hull = _cells(prefix, low, bounds[row + 1], start, width, length)
                 ids = batch.column("doc_id")[rows].to_numpy()
                 yield arrow_rows(CELLS, core, hull, ids[row[there]], (start - low)[there])
 
@@ -111,30 +117,40 @@ def _finer_cells(width: int, finer: int, length: int):
 def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     """Spans (doc_id, begin, end) that cover exactly the bytes of repeated strings of `length` bytes.
 
-    Spans may overlap and reach past a text's ends. length is more than 256.
+    Spans may overlap and reach past a text's ends. length is at least 16.
+
+    Most cells have a core that stands nowhere else. They go first, so that only
+    cells with a repeated core are grouped by their hulls.
     """
     spark = docs.sparkSession
-    keep = lambda df, name: (df.write.parquet(path := scratch_path(spark, name)), spark.read.parquet(path))[1]
-    cells = keep(docs.select("doc_id", "text").mapInArrow(_first_cells(length), CELL_COLUMNS), "cells")
+    at = F.struct("doc_id", "start")
+    widths = cell_widths(length)
+    every, every_path = kept(docs.select("doc_id", "text").mapInArrow(_first_cells(length), CELL_COLUMNS), "cells")
     spans, texts = None, None
-    for width, finer in zip(WIDTHS, (*WIDTHS[1:], None)):
-        at = F.struct("doc_id", "start")
-        runs = cells.groupBy("hull").agg(F.first("core").alias("core"), F.min(at).alias("first"), F.max(at).alias("last"))
+    for width, finer in zip(widths, (*widths[1:], None)):
+        again = every.groupBy("core").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last")
+        cells, path = kept(every.join(again.select("core"), "core", "left_semi"), "shared-cells")
+        discard(spark, every_path)
+        runs, runs_path = kept(cells.groupBy("hull").agg(
+            F.first("core").alias("core"), F.min(at).alias("first"), F.max(at).alias("last")), "runs")
         repeated = runs.where("first <> last").select("hull")
-        found = cells.join(repeated, "hull").select(
-            "doc_id", F.col("start").alias("begin"), (F.col("start") + width - 1 + length).alias("end"))
+        found, _ = kept(cells.join(repeated, "hull", "left_semi").select(
+            "doc_id", F.col("start").alias("begin"), (F.col("start") + width - 1 + length).alias("end")), "spans")
         spans = found if spans is None else spans.union(found)
+        discard(spark, path)
         if finer is None:
+            discard(spark, runs_path)
             return spans
         several = runs.groupBy("core").agg(F.min("hull").alias("low"), F.max("hull").alias("high")).where("low <> high")
-        samples = runs.join(several.select("core"), "core").select("first.doc_id", "first.start")
+        samples = runs.join(several.select("core"), "core", "left_semi").select("first.doc_id", "first.start")
         samples = samples.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
         if texts is None:
-            samples = keep(docs.select("doc_id", "text").join(samples, "doc_id"), "cell-texts")
+            samples, _ = kept(docs.select("doc_id", "text").join(samples, "doc_id"), "cell-texts")
             texts = samples.select("doc_id", "text")
         else:
             samples = texts.join(samples, "doc_id")
-        cells = keep(samples.mapInArrow(_finer_cells(width, finer, length), CELL_COLUMNS), "cells")
+        every, every_path = kept(samples.mapInArrow(_finer_cells(width, finer, length), CELL_COLUMNS), "cells")
+        discard(spark, runs_path)
 
 
 def merge_spans(begin: np.ndarray, end: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -171,8 +187,8 @@ def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES, as_text: bool = F
                     if begins.is_valid:
                         removed = merge_spans(begins.values.to_numpy(), ends.values.to_numpy(), len(text))
                     edges = [0, *(x for span in removed for x in span), len(text)]
-                    kept = b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2]))
-                    out.append((doc_id, kept.decode("utf-8", "ignore") if as_text else kept, len(text), len(text) - len(kept), len(removed)))
+                    rest = b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2]))
+                    out.append((doc_id, rest.decode("utf-8", "ignore") if as_text else rest, len(text), len(text) - len(rest), len(removed)))
                 yield arrow_rows(schema, *zip(*out))
 
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(
@@ -184,9 +200,9 @@ def without_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
 
     A document that consisted of repeats keeps its row with an empty text.
     """
-    kept = remove_repeats(docs, length, as_text=True).where("n_removed > 0").select(
+    left = remove_repeats(docs, length, as_text=True).where("n_removed > 0").select(
         F.col("doc_id").alias("_id"), "kept").dropDuplicates(["_id"])
-    both = docs.select(F.struct(*docs.columns).alias("doc")).join(kept, F.col("doc.doc_id") == F.col("_id"), "left")
+    both = docs.select(F.struct(*docs.columns).alias("doc")).join(left, F.col("doc.doc_id") == F.col("_id"), "left")
     whole = F.col("_id").isNull()
     own = {"text": F.when(whole, F.col("doc.text")).otherwise(F.col("kept"))}
     if "n_chars" in docs.columns:

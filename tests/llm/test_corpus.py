@@ -58,20 +58,21 @@ def folded(text):
     return WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
 
 
-def test_repeated_passages_go_to_the_byte(docs, texts, nothing):
+@pytest.mark.parametrize("length", [400, 200])
+def test_repeated_passages_go_to_the_byte(docs, texts, nothing, length):
     data = {i: (t or "").encode() for i, t in texts.items()}
-    seen = Counter(d[k : k + 400] for d in data.values() for k in range(len(d) - 399))
-    found = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    seen = Counter(d[k : k + length] for d in data.values() for k in range(len(d) - length + 1))
+    found = {r.doc_id: r for r in repeats.remove_repeats(docs, length).collect()}
     assert found.keys() == data.keys() and sum(r.n_removed for r in found.values()) > 0
     for i, d in data.items():
         gone = np.zeros(len(d), bool)
-        for k in range(len(d) - 399):
-            if seen[d[k : k + 400]] > 1:
-                gone[k : k + 400] = True
+        for k in range(len(d) - length + 1):
+            if seen[d[k : k + length]] > 1:
+                gone[k : k + length] = True
         runs = sum(1 for value, _ in itertools.groupby(gone) if value)
         assert (bytes(found[i].kept), found[i].n_spans) == (np.frombuffer(d, np.uint8)[~gone].tobytes(), runs)
     assert repeats.without_repeats(docs).columns == docs.columns
-    assert repeats.remove_repeats(nothing).count() == 0
+    assert repeats.remove_repeats(nothing, length).count() == 0
 
 
 def near_copy_components(texts):
