@@ -16,6 +16,9 @@ from paddock.llm.quality import quality_scores
 from paddock.llm.repeats import without_repeats
 from paddock.session import scratch_path
 
+#: Passages of this many bytes, some forty words, are cut where they repeat.
+PASSAGE_BYTES = 200
+
 
 def _row() -> Column:
     """Names a row by its doc_id and text, so that rows without a doc_id or with the same one stay apart."""
@@ -40,7 +43,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur elsewhere too; documents with nothing left go."""
     named = docs.withColumns({"_doc_id": F.col("doc_id"), "doc_id": _row()})
-    cut = without_repeats(named).where("text <> ''")
+    cut = without_repeats(named, PASSAGE_BYTES).where("text <> ''")
     return cut.withColumn("doc_id", F.col("_doc_id")).select(docs.columns)
 
 
