@@ -100,6 +100,16 @@ def test_near_copies_are_the_components_of_exact_links(docs, texts, nothing):
     assert near_copies.near_copy_groups(nothing).count() == 0
 
 
+def test_keys_that_the_same_texts_share_take_one_row_a_text(spark, monkeypatch):
+    """Made-up texts: two near copies with some eighty common keys, and one text apart."""
+    written, kept = {}, near_copies.kept
+    monkeypatch.setattr(near_copies, "kept", lambda df, name: written.setdefault(name, kept(df, name)))
+    words = [f"word{i}" for i in range(300)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "end"])), (3, " ".join(f"other{i}" for i in range(300)))]
+    assert found_components(spark.createDataFrame(rows, "doc_id long, text string")) == {1: (296, 1), 2: (296, 1), 3: (296, 3)}
+    assert written["shared-keys"][0].count() == 2
+
+
 def test_a_large_group_at_the_edge_of_similarity_is_compared_in_blocks(spark, monkeypatch):
     """Made-up variants of one text, many of them just linked or just not, over several small blocks."""
     monkeypatch.setattr(near_copies, "BLOCK_NODES", 20)
