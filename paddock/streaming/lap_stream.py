@@ -28,15 +28,19 @@ STREAM_COLUMNS = ["lap_id", "series_id", "season", "round", "session_type", "dri
                   "lap_time_us", "is_deleted", "lap_start_ts", "received_at"]
 
 
-def read_lap_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+#: Bytes of new files that one micro-batch takes. Each batch costs a merge, so many small files go together.
+BATCH_BYTES = 4 << 30
+
+
+def read_lap_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """The lap feed as a stream of Parquet files, read with the declared schema.
 
     ``source`` is a folder of feed files, or a single file, which is then
-    watched in its folder by name.
+    watched in its folder by name. A micro-batch takes BATCH_BYTES of files, or
+    ``files_per_trigger`` files where that is given.
     """
-    reader = spark.readStream.schema(LAP_TIMING).option("maxFilesPerTrigger", files_per_trigger).option(
-        "latestFirst", False
-    )
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(LAP_TIMING).option(*limit).option("latestFirst", False)
     if not _is_dir(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         reader, source = reader.option("pathGlobFilter", name), folder
@@ -51,7 +55,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_current_laps(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> None:
     """Run the stream until the available files are consumed, maintaining the current-laps table."""
 
@@ -69,7 +73,7 @@ def stream_current_laps(
 
 
 def lap_stream_landing(
-    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the folder's lap feed into the current-laps table and return it."""
     base = out_dir or scratch_path(spark, "lap-stream")
@@ -78,7 +82,7 @@ def lap_stream_landing(
 
 
 def live_session_leaderboard(
-    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The timing board after streaming all available files of the lap feed.
 

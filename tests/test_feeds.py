@@ -142,3 +142,17 @@ def test_board_equals_batch_result(spark, data_root, scratch):
     expected = laps.groupBy("series_id", "season", "round", "session_type", "driver").agg(
         F.count("*").alias("laps"), F.min(F.when(~F.col("is_deleted"), F.col("lap_time_us"))).alias("best"))
     assert _sorted(streamed.drop("position")) == _sorted(expected)
+
+
+def _made_up_laps(spark, count):
+    """Made-up laps of one session, one row each."""
+    made = {c: F.lit(v) for c, v in LAP.items()} | {
+        "lap_id": F.col("id"), "driver": F.lit("AAA"), "lap_time_us": F.lit(90), "received_at": F.lit("2025-03-01T11:00:00Z")}
+    return spark.range(count).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LAP_TIMING])
+
+
+def test_many_small_files_make_one_micro_batch(spark, scratch):
+    _made_up_laps(spark, 50).repartition(5).write.parquet(f"{scratch}/lap_timing.parquet")
+    assert lap_stream.lap_stream_landing(spark, scratch, f"{scratch}/landing").count() == 50
+    for job in ("landing",):
+        assert [f.name for f in Path(f"{scratch}/{job}/_checkpoint/commits").glob("[0-9]*")] == ["0"]
