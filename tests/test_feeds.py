@@ -154,5 +154,6 @@ def _made_up_laps(spark, count):
 def test_many_small_files_make_one_micro_batch(spark, scratch):
     _made_up_laps(spark, 50).repartition(5).write.parquet(f"{scratch}/lap_timing.parquet")
     assert lap_stream.lap_stream_landing(spark, scratch, f"{scratch}/landing").count() == 50
-    for job in ("landing",):
+    assert lap_stream.late_lap_report(spark, scratch, f"{scratch}/late").first().total_rows == 50
+    for job in ("landing", "late"):
         assert [f.name for f in Path(f"{scratch}/{job}/_checkpoint/commits").glob("[0-9]*")] == ["0"]
