@@ -10,7 +10,7 @@ from paddock.operators.current import current_laps
 from paddock.sources import ingest, keyed_table
 from paddock.sources.schemas import LAP_TIMING
 from paddock.sources.tables import read_table
-from paddock.streaming import lap_stream
+from paddock.streaming import lap_stream, live_board
 
 
 def _sorted(df):
@@ -157,3 +157,10 @@ def test_many_small_files_make_one_micro_batch(spark, scratch):
     assert lap_stream.late_lap_report(spark, scratch, f"{scratch}/late").first().total_rows == 50
     for job in ("landing", "late"):
         assert [f.name for f in Path(f"{scratch}/{job}/_checkpoint/commits").glob("[0-9]*")] == ["0"]
+
+
+def test_a_lap_keeps_its_latest_version_and_all_drivers_it_was_given_to(spark):
+    laps = _made_up_laps(spark, 1)
+    later = laps.withColumns({"driver": F.lit("BBB"), "received_at": F.col("received_at") + F.expr("interval 1 hour")})
+    lap = live_board.lap_places(later.union(laps)).first()
+    assert lap.latest.place.driver == "BBB" and sorted(p.driver for p in lap.places) == ["AAA", "BBB"]
