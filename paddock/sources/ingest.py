@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.session import checkpointed, scratch_path
+from paddock.operators.current import spread
+from paddock.session import scratch_path
 from paddock.sources.commits import add_rows, finished_rows, new_step, record
 from paddock.sources.keyed_table import merge_latest, path_exists
 from paddock.sources.schemas import LAP_TIMING, SESSION_KEYS
@@ -49,19 +50,19 @@ def result_rule() -> F.Column:
 
 
 def _ingest(spark, raw: DataFrame, rule: F.Column, key: list[str], out_dir: str, partition_cols: list[str]) -> DataFrame:
-    distinct = raw.dropDuplicates(key).withColumn("_rule", rule)
+    ruled = spread(raw, *key).withColumn("_rule", rule)
     clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    valid = distinct.where(F.col("_rule").isNull()).drop("_rule")
-    invalid = distinct.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule")
+    # Rows with equal keys are copies and break the same rule.
+    valid = ruled.where(F.col("_rule").isNull()).drop("_rule").dropDuplicates(key)
+    invalid = ruled.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule").dropDuplicates(key)
     if path_exists(spark, clean_path):
         valid = valid.join(spark.read.parquet(clean_path).select(*key), key, "left_anti")
     if path_exists(spark, quarantine_path):
         invalid = invalid.join(spark.read.parquet(quarantine_path).select(*key), key, "left_anti")
-    valid = valid.transform(checkpointed)
-    invalid = invalid.transform(checkpointed)
-    valid.write.mode("append").partitionBy(*partition_cols).parquet(clean_path)
+    # Each folder's rows are brought together first; else every task would write a file into every folder.
+    valid.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(clean_path)
     invalid.write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(clean_path)
+    return spark.read.schema(raw.schema).parquet(clean_path)
 
 
 def ingest_laps(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:

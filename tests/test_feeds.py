@@ -164,3 +164,9 @@ def test_a_lap_keeps_its_latest_version_and_all_drivers_it_was_given_to(spark):
     later = laps.withColumns({"driver": F.lit("BBB"), "received_at": F.col("received_at") + F.expr("interval 1 hour")})
     lap = live_board.lap_places(later.union(laps)).first()
     assert lap.latest.place.driver == "BBB" and sorted(p.driver for p in lap.places) == ["AAA", "BBB"]
+
+
+def test_ingest_writes_one_file_a_folder(spark, scratch):
+    _made_up_laps(spark, 400).repartition(8).write.parquet(f"{scratch}/lap_timing.parquet")
+    assert ingest.lap_feed_ingest(spark, scratch, f"{scratch}/out").count() == 400
+    assert len(list(Path(f"{scratch}/out/clean").rglob("*.parquet"))) == 1
