@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import micros_to_seconds
 from paddock.models.effects import factor_effects
 from paddock.models.places import place_chances
+from paddock.operators.current import spread
 from paddock.operators.teams import team_keys
 from paddock.plans.features import RunFeatures, SessionFacts
 from paddock.plans.forecast_jobs import qualifying_forecast_run, walk_forward_backtest
@@ -37,11 +38,14 @@ def driver_car_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def tyre_adjusted_practice_pace(spark: SparkSession, folder: str) -> DataFrame:
     """Practice pace of each driver and session as if all had driven equal tyres of equal age."""
-    laps = SessionFacts(TimingTables.load(spark, folder)).laps.where(
+    tables = TimingTables.load(spark, folder)
+    laps = SessionFacts(tables).laps.where(
         F.col("session_type").isin(PRACTICE_SESSIONS) & (F.col("lap_time_us") > 0)
     ).dropna(subset=["driver", "compound", "tyre_life"])
-    fastest = laps.groupBy(*SESSION_KEYS).agg(F.min("lap_time_us").alias("_fastest"))
-    pushed = laps.join(fastest, SESSION_KEYS).where(F.col("lap_time_us") <= F.lit(PUSH_LAP) * F.col("_fastest"))
+    # Sessions are small and stay in one task from here on.
+    laps = spread(laps.select(*SESSION_KEYS, "driver", "compound", "tyre_life", "lap_time_us"), *SESSION_KEYS, table=tables.laps)
+    fastest = F.min("lap_time_us").over(Window.partitionBy(*SESSION_KEYS))
+    pushed = laps.withColumn("_fastest", fastest).where(F.col("lap_time_us") <= F.lit(PUSH_LAP) * F.col("_fastest"))
     pushed = pushed.select(*SESSION_KEYS, "driver", "compound", "tyre_life", micros_to_seconds("lap_time_us").alias("seconds"))
     found = factor_effects(pushed, SESSION_KEYS, {"driver": ["driver"], "compound": ["compound"]}, "seconds", ("tyre_life",))
     pace = found.groupBy(*SESSION_KEYS, "driver").agg(

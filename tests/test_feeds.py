@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators import current
 from paddock.operators.current import current_laps
+from paddock.plans import analysis_jobs
 from paddock.sources import ingest, keyed_table
-from paddock.sources.schemas import LAP_TIMING
+from paddock.sources.schemas import LAP_TIMING, TABLES
 from paddock.sources.tables import read_table
 from paddock.streaming import lap_stream, live_board
 
@@ -170,3 +172,13 @@ def test_ingest_writes_one_file_a_folder(spark, scratch):
     _made_up_laps(spark, 400).repartition(8).write.parquet(f"{scratch}/lap_timing.parquet")
     assert ingest.lap_feed_ingest(spark, scratch, f"{scratch}/out").count() == 400
     assert len(list(Path(f"{scratch}/out/clean").rglob("*.parquet"))) == 1
+
+
+@pytest.mark.parametrize("job, key", [(analysis_jobs.tyre_adjusted_practice_pace, "series_id")])
+def test_more_laps_are_dealt_over_more_tasks(spark, scratch, monkeypatch, job, key):
+    monkeypatch.setattr(current, "TASK_ROWS", 10)
+    _made_up_laps(spark, 370).write.parquet(f"{scratch}/lap_timing.parquet")
+    for name in ("event_calendar", "session_results"):
+        spark.createDataFrame([], TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    plan = job(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert any(f"RepartitionByExpression [{key}" in line and line.rstrip().endswith("37") for line in plan.splitlines())
