@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.current import latest_per_key
+from paddock.operators.current import TASK_ROWS, latest_per_key
 from paddock.session import discard
 from paddock.sources.commits import read_or_empty
 
-BUCKET = "key_bucket"
+BUCKET, SLICE = "key_bucket", "key_slice"
+#: Chance gives some tasks several slices, so a slice is this part of what a task can hold.
+SLICES_A_TASK = 4
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -55,17 +57,20 @@ def merge_latest(
     """Upsert a batch and return the table: each key keeps the row with the greatest version.
 
     Batches may come in any split and order, and again. ``buckets`` must stay
-    the same for a table; choose it so that one bucket fits a task.
+    the same for a table. A bucket of many rows is merged in slices, by several tasks.
     """
     schema = _columns(batch.schema)
     if path_exists(spark, f"{table_path}/merging/_SUCCESS"):  # left by a merge that was stopped
         _replace_folders(spark, table_path, schema)
     batch = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
-    touched = [row[0] for row in batch.select(BUCKET).distinct().collect()]  # at most `buckets` numbers
+    new = dict(batch.groupBy(BUCKET).count().collect())  # at most `buckets` numbers
+    touched = list(new)
     if touched:
         current = read_or_empty(spark, f"{table_path}/rows", f"{schema}, {BUCKET} int").where(F.col(BUCKET).isin(touched))
-        rows = current.select(batch.columns).union(batch).repartition(BUCKET)
-        merged = latest_per_key(rows, [BUCKET, *key], version_col)
+        slices = -(-SLICES_A_TASK * (current.count() + sum(new.values())) // (TASK_ROWS * len(touched)))
+        rows = current.select(batch.columns).union(batch).withColumn(SLICE, F.pmod(F.hash(*key), F.lit(slices)))
+        rows = rows.repartition(slices * len(touched), BUCKET, SLICE) if slices > 1 else rows.repartition(BUCKET, SLICE)
+        merged = latest_per_key(rows, [BUCKET, SLICE, *key], version_col).drop(SLICE)
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{table_path}/merging")
         _replace_folders(spark, table_path, schema)
         discard(spark, f"{table_path}/merging")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import current
-from paddock.operators.current import current_laps
+from paddock.operators.current import current_laps, latest_per_key
 from paddock.plans import analysis_jobs
 from paddock.sources import ingest, keyed_table
 from paddock.sources.schemas import LAP_TIMING, TABLES
@@ -174,6 +174,17 @@ def test_ingest_writes_one_file_a_folder(spark, scratch):
     assert len(list(Path(f"{scratch}/out/clean").rglob("*.parquet"))) == 1
 
 
+def test_a_large_bucket_is_merged_by_several_tasks(spark, scratch, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(keyed_table, "TASK_ROWS", 100)
+    monkeypatch.setattr(keyed_table, "latest_per_key", lambda rows, *by: (
+        tasks.append(rows.rdd.getNumPartitions()), latest_per_key(rows, *by))[1])
+    rows = lambda version: spark.range(200).select("id", F.lit(version).alias("version"))
+    keyed_table.merge_latest(spark, rows(2), scratch, ["id"], "version", buckets=1)
+    merged = keyed_table.merge_latest(spark, rows(1), scratch, ["id"], "version", buckets=1)
+    assert tasks == [8, 16] and sorted(merged.collect()) == [(i, 2) for i in range(200)]
+
+
 @pytest.mark.parametrize("job, key", [(analysis_jobs.tyre_adjusted_practice_pace, "series_id")])
 def test_more_laps_are_dealt_over_more_tasks(spark, scratch, monkeypatch, job, key):
     monkeypatch.setattr(current, "TASK_ROWS", 10)
