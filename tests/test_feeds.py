@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import current
 from paddock.operators.current import current_laps, latest_per_key
-from paddock.plans import analysis_jobs
+from paddock.plans import analysis_jobs, jobs
 from paddock.sources import ingest, keyed_table
 from paddock.sources.schemas import LAP_TIMING, TABLES
 from paddock.sources.tables import read_table
@@ -185,7 +185,7 @@ def test_a_large_bucket_is_merged_by_several_tasks(spark, scratch, monkeypatch):
     assert tasks == [8, 16] and sorted(merged.collect()) == [(i, 2) for i in range(200)]
 
 
-@pytest.mark.parametrize("job, key", [(analysis_jobs.tyre_adjusted_practice_pace, "series_id")])
+@pytest.mark.parametrize("job, key", [(jobs.session_data_quality, "lap_id"), (analysis_jobs.tyre_adjusted_practice_pace, "series_id")])
 def test_more_laps_are_dealt_over_more_tasks(spark, scratch, monkeypatch, job, key):
     monkeypatch.setattr(current, "TASK_ROWS", 10)
     _made_up_laps(spark, 370).write.parquet(f"{scratch}/lap_timing.parquet")
