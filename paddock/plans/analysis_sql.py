@@ -40,7 +40,7 @@ PRE_QUALIFYING_FEATURES_SQL = CURRENT + """, available AS (
   FROM (SELECT DISTINCT series_id, season, round FROM practised) r
   JOIN classified c ON c.series_id = r.series_id AND (c.season < r.season OR c.season = r.season AND c.round < r.round) GROUP BY ALL
 ), others AS (
-  SELECT series_id, season, round, avg(mean) AS mean FROM form GROUP BY ALL
+  SELECT series_id, season, round, round(avg(mean), 12) AS mean FROM form GROUP BY ALL
 ), gaps AS (
   SELECT series_id, season, round, driver, max(gap) FILTER (session_type = 'FP1') AS fp1_gap,
          max(gap) FILTER (session_type = 'FP2') AS fp2_gap, max(gap) FILTER (session_type = 'FP3') AS fp3_gap
