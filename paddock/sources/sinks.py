@@ -108,4 +108,6 @@ def write_request_files(scored: DataFrame, metrics: DataFrame, requests: DataFra
     ship_package()
     lines = scored.select("request_id", *PREDICTION_COLUMNS).join(wanted, "request_id").join(
         metrics.select("request_id", *METRIC_SCHEMA.names), "request_id", "left")
-    lines.groupBy("request_id").applyInPandas(write, "request_id long").write.format("noop").mode("overwrite").save()
+    # Few bytes make many files here, so the partitions are not to be merged by size.
+    spread = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines.repartition(spread, "request_id").groupBy("request_id").applyInPandas(write, "request_id long").write.format("noop").mode("overwrite").save()

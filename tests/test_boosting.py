@@ -78,6 +78,11 @@ def test_fit_predict_consistent_and_better_than_mean(spark):
         assert r.e < r.c
 
 
+def test_small_models_are_fitted_by_several_tasks(spark):
+    train = training_rows(spark)
+    assert grouped.fit(train, params_frame(train, "xgboost", PARAMS), FEATURES, "y", KEY).nodes.rdd.getNumPartitions() == 2
+
+
 def test_same_seed_repeats_exactly(spark):
     train = training_rows(spark)
     params = params_frame(train.select("run_id").distinct(), "xgboost", PARAMS)

@@ -38,3 +38,7 @@ def test_stopped_batch_goes_on_and_files_lie_under_their_prefix(spark, data_root
         metrics = pd.read_csv(Path(scratch, requests[i].output_prefix, "metrics.csv"))
         assert list(metrics.columns) == ["mae", "spearman"] and len(metrics) == 1
         assert metrics.mae.notna()[0] == ("mae" in requests[i].metrics)
+
+
+def test_blocks_do_not_grow_with_the_requests():
+    assert [forecast_jobs.request_blocks(n, 1000) for n in (0, 1, 1001, 1_000_000)] == [0, 1, 2, 4]
