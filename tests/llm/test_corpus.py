@@ -110,6 +110,17 @@ def test_keys_that_the_same_texts_share_take_one_row_a_text(spark, monkeypatch):
     assert written["shared-keys"][0].count() == 2
 
 
+def test_compared_sets_are_found_without_moving_texts(docs, texts, monkeypatch):
+    """Also where the table of compared documents is so small that it tells none apart."""
+    plans, kept = {}, near_copies.kept
+    monkeypatch.setattr(near_copies, "kept", lambda df, name: (plans.update({name: df}), kept(df, name))[1])
+    found_components(docs)
+    plan = plans["compared-sets"]._jdf.queryExecution().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    monkeypatch.setattr(near_copies, "PLACES", 32)
+    assert found_components(docs) == near_copy_components(texts)
+
+
 def test_a_large_group_at_the_edge_of_similarity_is_compared_in_blocks(spark, monkeypatch):
     """Made-up variants of one text, many of them just linked or just not, over several small blocks."""
     monkeypatch.setattr(near_copies, "BLOCK_NODES", 20)
