@@ -13,6 +13,8 @@ texts follow, whose expected counts Spark adds up over all tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,29 +32,48 @@ ADDED = 0.1
 END = np.uint64(1)
 
 
-def tokens(batches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and class of every token, and where each text's tokens start (one more entry at the end)."""
-    hashes, classes, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
+def token_chunks(batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each chunk of texts: hash and class of every token, and where each text's tokens start (one more entry at the end)."""
     for batch in batches:
         for _, data, bounds in text_chunks(batch):
             begin, end, first = words(data, bounds)
             prefix = prefix_hashes(FOLDED_CODES[data])
             stops = first[1:]
-            hashes.append(np.insert(span_hashes(prefix, begin, end), stops, END))
             ending = span_hashes(prefix, np.maximum(begin, end - ENDING), end)
-            classes.append(np.insert((ending % np.uint64(CLASSES - 1)).astype(np.int64) + 1, stops, 0))
-            sizes.append(np.diff(first) + 1)
+            yield (np.insert(span_hashes(prefix, begin, end), stops, END),
+                   np.insert((ending % np.uint64(CLASSES - 1)).astype(np.int64) + 1, stops, 0),
+                   first + np.arange(len(first)))
+
+
+def tokens(batches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of all chunks together, as token_chunks has them."""
+    hashes, classes, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
+    for own, kinds, first in token_chunks(batches):
+        hashes.append(own)
+        classes.append(kinds)
+        sizes.append(np.diff(first))
     return np.concatenate(hashes), np.concatenate(classes), np.cumsum(np.concatenate(sizes))
 
 
+def _counted_words(words: np.ndarray, classes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct word with its class and the sum of its counts."""
+    found, at, of = np.unique(words, return_index=True, return_inverse=True)
+    return found, classes[at], np.bincount(of, n, len(found)).astype(np.int64)
+
+
 def _block_words(table: pa.Table) -> pa.Table:
-    """Distinct words of a block, with their class and how often its training texts have them."""
-    hashes, classes, first = tokens(table.select(["text"]).to_batches())
-    train = np.repeat(table.column("train").to_numpy(), np.diff(first))
-    found, at, of = np.unique(hashes, return_index=True, return_inverse=True)
+    """Distinct words of a block, with their class and how often its training texts have them.
+
+    Words are counted chunk by chunk, so a task never holds all tokens of its block.
+    """
+    train, row, parts = table.column("train").to_numpy(), 0, []
+    for hashes, classes, first in token_chunks(table.select(["text"]).to_batches()):
+        own = train[row : row + len(first) - 1]
+        row += len(own)
+        parts.append(_counted_words(hashes, classes, np.repeat(own, np.diff(first))))
+    found, classes, n = _counted_words(*(np.concatenate(column) for column in zip(*parts)))
     return pa.table({"block": pa.array(np.full(len(found), table.column("block")[0].as_py()), pa.int64()),
-                     "word": found.view(np.int64), "class": classes[at],
-                     "n": np.bincount(of, train, len(found)).astype(np.int64)})
+                     "word": found.view(np.int64), "class": classes, "n": n})
 
 
 def fit_states(texts: DataFrame, shares: np.ndarray) -> Model:
@@ -116,17 +137,21 @@ def score_texts(docs: DataFrame, train) -> DataFrame:
     every, of_class = np.log10(n.sum() + ADDED * (v.sum() + 1)), np.log10(n + ADDED * (v + 1))
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        hashes, classes, first = tokens(texts.select(["text"]).to_batches())
         listed, count = known.column("word").to_numpy().view(np.uint64), known.column("c").to_numpy()
         order = np.argsort(listed)
-        count = count[order][np.searchsorted(listed[order], hashes)]
-        share = np.log10(count + ADDED)
-        total = lambda values: np.add.reduceat(values, first[:-1])
+        listed, count = listed[order], count[order]
+        scores = []
+        for hashes, classes, first in token_chunks(texts.select(["text"]).to_batches()):
+            own = count[np.searchsorted(listed, hashes)]
+            share = np.log10(own + ADDED)
+            total = lambda values: np.add.reduceat(values, first[:-1])
+            scores.append((np.diff(first), total((own > 0).astype(np.int64)), total(share - every),
+                           total(share - of_class[classes]) + log10_likelihood(model, classes, first)))
+        size, n_known, base, by_model = (np.concatenate(column) for column in zip(*scores))
         return pa.table({
             "doc_id": texts.column("doc_id"), "held_out": pa.array(~texts.column("train").to_numpy()),
-            "n_tokens": np.diff(first), "n_known": total((count > 0).astype(np.int64)),
-            "train_tokens": np.full(len(first) - 1, int(n.sum())), "base_score": total(share - every),
-            "score": total(share - of_class[classes]) + log10_likelihood(model, classes, first)})
+            "n_tokens": size, "n_known": n_known, "train_tokens": np.full(len(size), int(n.sum())),
+            "base_score": base, "score": by_model})
 
     counted = found.join(counts.select("word", "c"), "word").select("block", "word", "c")
     return dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(

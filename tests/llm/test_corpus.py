@@ -6,10 +6,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -272,6 +274,20 @@ def test_language_model_scores(docs, texts, nothing):
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_counting_the_words_of_a_block_takes_no_more_memory_for_more_texts():
+    def peak(rows):
+        table = pa.table({"text": ["some words of a text " * 5000] * rows, "train": [True] * rows, "block": [0] * rows})
+        tracemalloc.start()
+        counted = language_model._block_words(table)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert sorted(counted["n"].to_pylist()) == [rows, *[5000 * rows] * 5]
+        return most
+
+    peak(40)
+    assert peak(400) < 1.5 * peak(40)
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     from paddock.llm.markov import first_model, log10_likelihood
 
