@@ -83,6 +83,14 @@ def test_small_models_are_fitted_by_several_tasks(spark):
     assert grouped.fit(train, params_frame(train, "xgboost", PARAMS), FEATURES, "y", KEY).nodes.rdd.getNumPartitions() == 2
 
 
+def test_the_last_bits_of_a_feature_do_not_change_a_prediction(spark):
+    train = training_rows(spark)
+    model = grouped.fit(train, params_frame(train, "xgboost", PARAMS), FEATURES, "y", KEY)
+    moved = train.withColumn("f0", F.col("f0") + 1e-13)
+    values = lambda rows: sorted((r.run_id, r.driver, r.predicted_position) for r in model.predict(rows).collect())
+    assert values(moved) == values(train)
+
+
 def test_same_seed_repeats_exactly(spark):
     train = training_rows(spark)
     params = params_frame(train.select("run_id").distinct(), "xgboost", PARAMS)
