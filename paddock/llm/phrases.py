@@ -31,6 +31,8 @@ from paddock.session import scratch_path
 LONGEST = 5
 #: Suffixes sorted by one task, and suffixes that a task gathers before it counts equal ones together.
 RANGE_ROWS, GATHERED_ROWS = 400_000, 1_000_000
+#: Text from which one task lists suffixes, where that keeps all cores busy.
+TASK_TEXT = 1 << 27
 #: The table of counts has blocks of 65,536 places, one for each BLOCK_TEXT bytes of text up to MOST_BLOCKS.
 BLOCK, BLOCK_TEXT, MOST_BLOCKS = 1 << 16, 1 << 20, 512
 
@@ -140,9 +142,13 @@ def _counted(tables: list[pa.Table]) -> pa.Table:
 def _suffixes(docs: DataFrame, least: int) -> DataFrame:
     """Suffixes that may begin with a frequent phrase, and how often a task met each.
 
-    A row without words counts all words of its language.
+    A row without words counts all words of its language. Most tasks meet most
+    frequent phrases, so small parts of the input are read by one task together:
+    it reports a phrase once for all of them.
     """
-    blocks, tables = min(MOST_BLOCKS, blocks_for(docs, BLOCK_TEXT)), []
+    text, tables = blocks_for(docs, BLOCK_TEXT), []
+    blocks = min(MOST_BLOCKS, text)
+    tasks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, text * BLOCK_TEXT // TASK_TEXT)
     for _ in range(2):
         tables.append(_frequent_places(docs, least, blocks, tables))
 
@@ -162,12 +168,15 @@ def _suffixes(docs: DataFrame, least: int) -> DataFrame:
                 gathered += [pa.table(named, names=[*KEYS, "n"]), pa.table([langs, *blank, pa.array(total)], names=[*KEYS, "n"])]
                 rows += len(own)
                 if rows > GATHERED_ROWS:
-                    yield from _counted(gathered).to_batches(max_chunksize=50_000)
-                    gathered, rows = [], 0
+                    gathered = [_counted(gathered)]
+                    rows = len(gathered[0])
+                    if rows > GATHERED_ROWS // 2:
+                        yield from gathered[0].to_batches(max_chunksize=50_000)
+                        gathered, rows = [], 0
         if gathered:
             yield from _counted(gathered).to_batches(max_chunksize=50_000)
 
-    return docs.mapInArrow(run, ", ".join(f"{key} string" for key in KEYS) + ", n long")
+    return docs.coalesce(tasks).mapInArrow(run, ", ".join(f"{key} string" for key in KEYS) + ", n long")
 
 
 def equal_parts(keys: list[np.ndarray], n: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:

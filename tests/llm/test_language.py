@@ -50,6 +50,20 @@ def test_phrases_equal_a_count_of_all_runs(spark, monkeypatch, range_rows):
     assert phrases.collocations(table.where("false")).count() == 0
 
 
+def test_suffix_counts_do_not_grow_with_the_parts_of_the_input(spark):
+    table = spark.range(4000).selectExpr("'en' as lang", "'all day long' as text").repartition(400)
+    rows = phrases._suffixes(table, 9).where("w1 is not null").collect()
+    assert len(rows) <= 3 * 2 * spark.sparkContext.defaultParallelism
+    assert sum(row.n for row in rows if row.w1 == "all") == 4000
+
+
+def test_a_task_reports_a_suffix_once(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "GATHERED_ROWS", 8)
+    table = spark.range(20_000).selectExpr("'en' as lang", "'all day long' as text").repartition(1)
+    rows = phrases._suffixes(table, 9).where("w1 is not null").collect()
+    assert sorted((row.w1, row.n) for row in rows) == [("all", 20_000), ("day", 20_000), ("long", 20_000)]
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
