@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from paddock.llm.linear import fit_logistic, sigmoid
 from paddock.llm.text import CODES, arrow_rows, prefix_hashes, span_hashes, text_chunks, words
+from paddock.session import limit_text_batches
 
 #: Texts that the linear scorer is fitted on, at most.
 SAMPLE_ROWS = 8000
@@ -143,6 +144,7 @@ def quality_scores(docs: DataFrame, kept: Sequence[str] = ("doc_id",)) -> DataFr
     holds nothing to keep and has quality 0. An empty table gives no rows;
     repeated rows are scored each.
     """
+    limit_text_batches(docs.sparkSession)
     scored = docs.select(*dict.fromkeys([*kept, "text"]))
     docs = docs.select("doc_id", "text")
     found = docs.select("text").mapInArrow(_patterns, "pattern long").groupBy("pattern").count().toPandas()

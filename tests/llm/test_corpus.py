@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from paddock.llm import archive, fingerprints, language_model, mixing, near_copies, neighbours, packing, quality, repeats, toxicity
@@ -123,6 +124,34 @@ def test_compared_sets_are_found_without_moving_texts(docs, texts, monkeypatch):
     assert found_components(docs) == near_copy_components(texts)
 
 
+def test_texts_are_described_in_little_memory():
+    """Made-up texts of two kilobytes, ten megabytes together."""
+    texts = [" ".join(f"{i % 7}{j:04}" for j in range(350)) for i in range(5000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(5000), "text": texts})
+    tracemalloc.start()
+    count = sum(part.num_rows - part["shingle"].null_count for part in near_copies._describe([batch]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count >= 7 * 346
+    assert most < 50 << 20
+
+
+def test_tasks_get_texts_in_small_batches(spark, docs):
+    def largest(batches):
+        yield pa.RecordBatch.from_pydict({"size": [max(batch.nbytes for batch in batches)]})
+
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    many = spark.range(0, 10000, 1, 1).select(F.repeat(F.lit("word "), 400).alias("text"))
+    before = spark.conf.get(name)
+    try:
+        for limit, most in (("64m", 5 << 20), ("1m", 5 << 18)):
+            spark.conf.set(name, limit)
+            quality.quality_scores(docs)
+            assert many.mapInArrow(largest, "size long").first().size < most
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_a_large_group_at_the_edge_of_similarity_is_compared_in_blocks(spark, monkeypatch):
     """Made-up variants of one text, many of them just linked or just not, over several small blocks."""
     monkeypatch.setattr(near_copies, "BLOCK_NODES", 20)
@@ -260,8 +289,6 @@ def test_mix_takes_whole_texts(spark, docs, nothing):
 
 
 def test_language_model_scores(docs, texts, nothing):
-    from pyspark.sql import functions as F
-
     found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 10 != 0).collect()}
     tokens = {i: [*folded(t), 0] for i, t in texts.items()}
     count = Counter(w for i, words in tokens.items() if i % 10 for w in words)
